@@ -1,0 +1,14 @@
+import pytest
+from pyspark.sql import functions as F
+
+from stratum.plans import taxi
+from stratum.plans.sql import reference_sql
+from support import assert_same_rows, duckdb_frame
+
+
+@pytest.mark.parametrize("name,fn,ordered", [
+    ("taxi_dq_outcome", taxi.dq_outcome, False),
+    ("taxi_hourly_revenue", taxi.hourly_revenue, True),
+])
+def test_matches_reference_sql(spark, sf01, name, fn, ordered):
+    assert_same_rows(fn(spark, sf01), duckdb_frame(sf01, reference_sql(name)), ordered=ordered)

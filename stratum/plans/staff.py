@@ -10,7 +10,6 @@ from stratum.plans.jobs import Job
 from stratum.sources.readers import read_table
 
 JOB = "staff"
-ORDER = [F.col("salary").desc(), F.col("id").asc()]
 
 
 def above_mean_of(staff: DataFrame) -> DataFrame:
@@ -21,4 +20,4 @@ def above_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff paid above the mean salary, name upper-cased, highest salary first."""
     job = Job(spark, JOB)
     staff = read_table(spark, data_dir, "staff")
-    return job.store_sorted(above_mean_of(staff), "above_mean", ORDER)
+    return job.store_sorted(above_mean_of(staff), "above_mean", [F.col("salary").desc(), F.col("id").asc()])

@@ -10,9 +10,9 @@ WITH t AS (
   FROM t
 )
 SELECT CAST(count(*) AS BIGINT) AS total_rows,
-       CAST(count_if(ok) AS BIGINT) AS passed_rows,
-       CAST(count_if(NOT ok) AS BIGINT) AS failed_rows,
-       CAST(count_if(ok IS NULL) AS BIGINT) AS unknown_rows,
-       CASE WHEN count(*) > 0 THEN count_if(NOT ok) / count(*) * 100.0 ELSE 0.0 END AS failed_pct,
-       CASE WHEN count(*) > 0 THEN count_if(NOT ok) / count(*) ELSE 0.0 END <= 0.05 AS gate_passed
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS passed_rows,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failed_rows,
+       CAST(count(*) FILTER (WHERE ok IS NULL) AS BIGINT) AS unknown_rows,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT ok) / count(*) * 100.0 ELSE 0.0 END AS failed_pct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT ok) / count(*) ELSE 0.0 END <= 0.05 AS gate_passed
 FROM tagged

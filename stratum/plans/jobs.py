@@ -50,7 +50,8 @@ class Job:
     def append_run(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append this run's rows to a log table and return exactly those rows."""
         tagged = df.withColumn("run_id", F.lit(self.run_id))
-        sinks.append_partitions(tagged, self.path(table), ["run_id", *partition_by])
+        sinks.append_partitions(tagged, self.path(table), ["run_id", *partition_by],
+                                cluster_by=list(partition_by))
         stored = self.spark.read.parquet(self.path(table))
         return stored.where(F.col("run_id") == F.lit(self.run_id))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import jsoncols
@@ -29,6 +29,7 @@ GATE_THRESHOLD = 0.0
 KAFKA_SERVERS_CONF = "stratum.weather.kafka.servers"
 READINGS_TOPIC = "weather-readings"
 WINDY_ABOVE = 5
+CYCLES_PER_DAY = 144
 FETCH_COLUMNS = ["fetch_id", "cycle_id", "requested_city", "fetched_at"]
 BRONZE_COLUMNS = FETCH_COLUMNS + ["city", "temp_k", "humidity", "wind_speed", "weather", "ingested_at"]
 SILVER_COLUMNS = BRONZE_COLUMNS + ["temperature_c"]
@@ -87,7 +88,7 @@ def cycle_audit(job: Job, prof: DataFrame) -> DataFrame:
     """Append one audit row per (cycle, rule) to the audit log, before any gate."""
     audit = (dq.audit_rows(prof, reading_rules(), GATE_THRESHOLD, by=["cycle_id"], with_total=True)
                .withColumn("checked_at", job.stamp()))
-    stored = job.append_run(audit, "dq_audit", partition_by=["cycle_id"])
+    stored = job.append_run(audit, "dq_audit")
     return stored.select("cycle_id", "check_name", "total_rows", "bad_row_count",
                          "bad_row_pct", "status", "checked_at")
 
@@ -107,15 +108,33 @@ def passing_rows(bronze: DataFrame, gate: DataFrame) -> DataFrame:
     return with_celsius(dq.keep_passed(semi_join(bronze, passing_cycles(gate), "cycle_id"), reading_rules()))
 
 
-def append_silver(job: Job, rows: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Append cycles to Silver and return the rows of ``cycles``.
+def cycle_day(cycle) -> Column:
+    """Whole polling days since the first cycle (144 ten-minute cycles a day)."""
+    return F.floor(F.col(cycle) / F.lit(CYCLES_PER_DAY)).cast("bigint")
+
 
-    Rerunning a cycle replaces only its own partition, so runs are idempotent
-    and cycles of other runs stay as they were.
+def append_silver(job: Job, rows: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Add the passing cycles to Silver and return their rows.
+
+    Silver is partitioned by polling day, not by cycle, so a day holds one
+    folder however many cycles it has. A run replaces the rows of its own
+    cycles and keeps every other cycle of the days it touches: the touched
+    days are read, merged with the new rows, checkpointed (which cuts the
+    lineage back to the files about to be replaced) and written back with
+    dynamic partition overwrite. Rerunning a cycle therefore never adds its
+    rows twice.
     """
-    sinks.overwrite_partitions(rows.select(*SILVER_COLUMNS), job.path("silver"), ["cycle_id"])
-    stored = job.spark.read.parquet(job.path("silver"))
-    return semi_join(stored, cycles, "cycle_id").select(*SILVER_COLUMNS)
+    spark = job.spark
+    path = job.path("silver")
+    fresh = rows.select(*SILVER_COLUMNS).withColumn("cycle_day", cycle_day("cycle_id"))
+    if sinks.table_exists(spark, path):
+        days = fresh.select("cycle_day").distinct()
+        kept = (semi_join(spark.read.parquet(path), days, "cycle_day")
+                .join(cycles, "cycle_id", "left_anti")
+                .select(*fresh.columns))
+        fresh = fresh.unionByName(kept).checkpoint(eager=True)
+    sinks.overwrite_partitions(fresh, path, ["cycle_day"])
+    return semi_join(spark.read.parquet(path), cycles, "cycle_id").select(*SILVER_COLUMNS)
 
 
 def by_temperature_of(silver: DataFrame) -> DataFrame:
@@ -226,9 +245,7 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, cycle_id: int, job: Job
     """
     job = job or Job(spark, JOB)
     cycle = payloads.where(F.col("cycle_id") == F.lit(cycle_id))
-    bronze = flatten(cycle, job.stamp())
-    sinks.overwrite_partitions(bronze, job.path("bronze_cycles"), ["cycle_id"])
-    bronze = job.spark.read.parquet(job.path("bronze_cycles")).where(F.col("cycle_id") == F.lit(cycle_id))
+    bronze = job.append_run(flatten(cycle, job.stamp()), "bronze_runs").drop("run_id")
     prof = job.append_run(cycle_profile(bronze), "dq_profile")
     cycle_audit(job, prof)
     decision = cycle_gate(prof).first()

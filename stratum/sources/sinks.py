@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +27,21 @@ def replace_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> Dat
     return df.sparkSession.read.parquet(path)
 
 
-def append_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+def append_partitions(df: DataFrame, path: str, columns: Sequence[str],
+                      cluster_by: Sequence[str] = ()) -> None:
     """Append rows to a log table, one folder per value of ``columns``.
 
     Existing folders are never rewritten, so earlier runs stay as they were.
+    ``cluster_by`` groups rows of the same folder into few tasks first, which
+    keeps the file count near the folder count.
     """
-    (df.repartition(*columns)
-       .write.mode("append")
-       .partitionBy(*columns)
-       .parquet(path))
+    out = df.repartition(*cluster_by) if cluster_by else df
+    out.write.mode("append").partitionBy(*columns).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; idempotent per partition."""
-    (df.write.mode("overwrite")
+    (df.repartition(*columns).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
        .parquet(path))
@@ -47,3 +49,17 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> No
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table is stored at ``path``."""
+    if "://" not in path or path.startswith("file:"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise

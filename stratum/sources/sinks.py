@@ -17,13 +17,11 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 def replace_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Replace the whole table, one folder per value of ``columns``.
 
-    Rows are first clustered by the partition columns so each value is written
-    by few tasks instead of every task opening a file per value.
+    Rows are written where they are: hashing by the partition columns first
+    would send a dominant value (one country holding most rows) to a single
+    task. Callers whose rows arrive clustered keep the file count low anyway.
     """
-    (df.repartition(*columns)
-       .write.mode("overwrite")
-       .partitionBy(*columns)
-       .parquet(path))
+    df.write.mode("overwrite").partitionBy(*columns).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -334,9 +334,23 @@ def dq_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_trend_of(daily_audit_of(job, raw_trips(spark, data_dir)))
 
 
+def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids delivered more than once: how many copies and how many distinct rows.
+
+    Both aggregates combine inside each task first, so a trip id repeated on
+    a large share of the rows never gathers its rows in one place.
+    """
+    raw = raw_trips(spark, data_dir)
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (per_row.groupBy("trip_id")
+                   .agg(F.sum("copies").cast("bigint").alias("copies"),
+                        F.count(F.lit(1)).alias("distinct_rows"))
+                   .where(F.col("copies") > 1))
+
+
 __all__ = [
     "AUDIT_COLUMNS", "bronze_ingest", "borough_hourly_trips", "daily_audit_log", "dq_audit",
-    "dq_audit_trend", "dq_outcome", "dq_quarantine", "extra_rules_audit", "hourly_revenue",
+    "dq_audit_trend", "dq_outcome", "duplicate_trips", "dq_quarantine", "extra_rules_audit", "hourly_revenue",
     "layered_run", "revenue_by_zone", "silver", "tip_rule_audit", "top_pickup_zones",
     "top_trips", "trips_unknown_zone", "weekday_means", "zone_rank_in_borough",
     "zone_referential_audit", "zone_running_revenue",

@@ -272,6 +272,23 @@ def console_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                            reading_line("city", "temp_k", "humidity", "wind_speed", "weather").alias("line"))
 
 
+def late_readings(spark: SparkSession, data_dir: str, max_delay_s: int = 3600) -> DataFrame:
+    """Per city: readings, readings older than their broker time by more than ``max_delay_s``, worst delay.
+
+    A reading whose own timestamp lags the broker time by more than the
+    allowed delay would fall behind an event-time watermark of that size.
+    """
+    records = raw_messages(spark, data_dir)
+    decoded = records.select(F.unix_seconds("timestamp").alias("broker_s"),
+                             *jsoncols.decode_reading_value("value"))
+    delay = F.col("broker_s") - F.col("timestamp")
+    return (decoded.where(F.col("city").isNotNull())
+                   .groupBy("city")
+                   .agg(F.count(F.lit(1)).alias("readings"),
+                        F.count_if(delay > max_delay_s).alias("late_readings"),
+                        F.max(delay).alias("max_delay_s")))
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat JSON reading messages for every successful response, unkeyed.
 

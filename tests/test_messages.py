@@ -107,3 +107,20 @@ def test_published_messages_have_six_fields(spark, sf01):
     for r in rows:
         assert r.key is None
         assert set(json.loads(bytes(r.value).decode("utf-8"))) == set(FIELDS)
+
+
+def test_late_readings_match_python(spark, sf01, messages):
+    acc = defaultdict(lambda: [0, 0, None])
+    for ts, value in zip(messages["timestamp"], messages["value"]):
+        r = _decode(value)
+        if r["city"] is None:
+            continue
+        a = acc[r["city"]]
+        a[0] += 1
+        if r["timestamp"] is not None:
+            delay = int(pd.Timestamp(ts).timestamp()) - r["timestamp"]
+            a[1] += delay > 3600
+            a[2] = delay if a[2] is None else max(a[2], delay)
+    got = {r.city: (r.readings, r.late_readings, r.max_delay_s) for r in weather.late_readings(spark, sf01).collect()}
+    assert got == {city: tuple(v) for city, v in acc.items()}
+    assert any(v[1] > 0 for v in acc.values())

@@ -52,8 +52,14 @@ class Job:
         tagged = df.withColumn("run_id", F.lit(self.run_id))
         sinks.append_partitions(tagged, self.path(table), ["run_id", *partition_by],
                                 cluster_by=list(partition_by))
-        stored = self.spark.read.parquet(self.path(table))
-        return stored.where(F.col("run_id") == F.lit(self.run_id))
+        if not sinks.table_exists(self.spark, self.path(table, f"run_id={self.run_id}")):
+            return self.spark.createDataFrame([], tagged.schema)
+        return self.read_run(table)
+
+    def read_run(self, table: str) -> DataFrame:
+        """This run's rows of a log table; only its own partition folder is listed."""
+        return (self.spark.read.option("basePath", self.path(table))
+                .parquet(self.path(table, f"run_id={self.run_id}")))
 
     def counts(self, entries: Sequence[tuple[str, str]], run_logs: Sequence[str] = ()) -> DataFrame:
         """``(layer, table_name, row_count)`` of stored tables of this job.
@@ -62,9 +68,7 @@ class Job:
         """
         parts = []
         for layer, table in entries:
-            stored = self.spark.read.parquet(self.path(table))
-            if table in run_logs:
-                stored = stored.where(F.col("run_id") == F.lit(self.run_id))
+            stored = self.read_run(table) if table in run_logs else self.spark.read.parquet(self.path(table))
             parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
         return reduce(DataFrame.unionByName, parts)

@@ -226,7 +226,7 @@ def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job, _ = _silver_rows(spark, data_dir)
     rebuild_gold(job, job.spark.read.parquet(job.path("silver")))
-    prof = job.spark.read.parquet(job.path("dq_profile")).where(F.col("run_id") == job.run_id)
+    prof = job.read_run("dq_profile")
     gate = cycle_gate(prof)
     return gate.select(
         "cycle_id",

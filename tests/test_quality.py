@@ -113,3 +113,10 @@ def test_stored_audit_has_one_instant(spark):
     stamps = {r.checked_at for r in run.audit.collect()}
     assert len(stamps) == 1 and run.outcome["failed_rows"] == 2
     assert [r.check_name for r in run.audit.collect()] == ["neg", "qty"]
+
+
+def test_grouped_audit_of_empty_input_is_empty(spark, sf001):
+    from stratum.plans import taxi
+    job = Job(spark, "empty_daily")
+    empty = taxi.raw_trips(spark, sf001).limit(0)
+    assert taxi.daily_audit_of(job, empty).count() == 0

@@ -128,7 +128,7 @@ def append_silver(job: Job, rows: DataFrame, cycles: DataFrame) -> DataFrame:
     path = job.path("silver")
     fresh = rows.select(*SILVER_COLUMNS).withColumn("cycle_day", cycle_day("cycle_id"))
     if sinks.table_exists(spark, path):
-        days = fresh.select("cycle_day").distinct()
+        days = cycles.select(cycle_day("cycle_id").alias("cycle_day")).distinct()
         kept = (semi_join(spark.read.parquet(path), days, "cycle_day")
                 .join(cycles, "cycle_id", "left_anti")
                 .select(*fresh.columns))

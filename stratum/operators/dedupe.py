@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   descending: bool = False) -> DataFrame:
@@ -31,3 +33,26 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     pick = F.max(ranked) if descending else F.min(ranked)
     best = df.groupBy(*keys).agg(pick.alias("__best"))
     return best.select(*keys, *[F.col("__best").getField(c).alias(c) for c in payload]).select(*df.columns)
+
+
+def repeated_key_rows(df: DataFrame, key: str, max_keys: int | None = None) -> DataFrame:
+    """Rows whose non-null ``key`` occurs more than once, with ``copies`` per key.
+
+    The repeated keys are found with a partially aggregated count (one small
+    row per key and task before the shuffle); only the rows of those keys are
+    read again, so reports on repeats never shuffle the whole table.
+    """
+    repeated = (df.where(F.col(key).isNotNull())
+                  .groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+                  .where(F.col("copies") > 1))
+    repeated = broadcast_if_small(repeated, max_keys or DEFAULT_BROADCAST_ROWS)
+    return df.join(repeated, key, "inner")
+
+
+def repeat_summary(df: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """Per repeated key: ``copies`` (rows) and ``distinct_rows`` (distinct ``payload``)."""
+    rows = repeated_key_rows(df, key)
+    distinct = rows.groupBy(key, "copies", *payload).agg(F.count(F.lit(1)).alias("__n"))
+    return (distinct.groupBy(key, "copies")
+                    .agg(F.count(F.lit(1)).alias("distinct_rows"))
+                    .select(key, F.col("copies").cast("bigint").alias("copies"), "distinct_rows"))

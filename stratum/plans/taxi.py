@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.timeparts import duration_seconds, utc_date, utc_day_of_week, utc_hour
 from stratum.operators import quality as dq
+from stratum.operators.dedupe import repeat_summary
 from stratum.operators.joins import broadcast_if_small, flag_known_keys, missing_from_lookup
 from stratum.operators.topk import top_groups, top_rows
 from stratum.plans.jobs import AUDIT_COLUMNS, Job, gated_layer, profile_and_audit
@@ -337,15 +338,11 @@ def dq_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids delivered more than once: how many copies and how many distinct rows.
 
-    Both aggregates combine inside each task first, so a trip id repeated on
-    a large share of the rows never gathers its rows in one place.
+    Repeated ids are found first with a partially aggregated count; only
+    their rows are grouped again, so the whole table is never shuffled.
     """
     raw = raw_trips(spark, data_dir)
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return (per_row.groupBy("trip_id")
-                   .agg(F.sum("copies").cast("bigint").alias("copies"),
-                        F.count(F.lit(1)).alias("distinct_rows"))
-                   .where(F.col("copies") > 1))
+    return repeat_summary(raw, "trip_id", [c for c in raw.columns if c != "trip_id"])
 
 
 __all__ = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators import quality as dq
-from stratum.operators.dedupe import first_per_key
+from stratum.operators.dedupe import first_per_key, repeat_summary
 from stratum.operators.topk import top_groups
 from stratum.plans.jobs import Job, gated_layer, profile_and_audit
 from stratum.sources.readers import read_table
@@ -117,15 +117,15 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track ids on two or more raw rows, with row and distinct-payload counts."""
+    """Track ids on two or more raw rows, with row and distinct-payload counts.
+
+    Only the rows of repeated ids are grouped by their payload.
+    """
     raw = raw_tracks(spark, data_dir)
-    payload = [c for c in raw.columns if c not in INDEX_COLUMNS]
-    distinct_rows = (raw.where(F.col("track_id").isNotNull())
-                        .groupBy(*payload).agg(F.count(F.lit(1)).alias("copies")))
-    return (distinct_rows.groupBy("track_id")
-                         .agg(F.sum("copies").cast("bigint").alias("row_count"),
-                              F.count(F.lit(1)).alias("distinct_payloads"))
-                         .where(F.col("row_count") > 1))
+    payload = [c for c in raw.columns if c not in INDEX_COLUMNS and c != "track_id"]
+    summary = repeat_summary(raw, "track_id", payload)
+    return summary.select("track_id", F.col("copies").alias("row_count"),
+                          F.col("distinct_rows").alias("distinct_payloads"))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,23 @@ def test_late_readings_match_python(spark, sf01, messages):
     got = {r.city: (r.readings, r.late_readings, r.max_delay_s) for r in weather.late_readings(spark, sf01).collect()}
     assert got == {city: tuple(v) for city, v in acc.items()}
     assert any(v[1] > 0 for v in acc.values())
+
+
+def test_hourly_city_means_match_python(spark, sf01, messages):
+    acc = defaultdict(lambda: [0, 0.0, 0])
+    for value in messages["value"]:
+        r = _decode(value)
+        if r["city"] is None or r["timestamp"] is None:
+            continue
+        a = acc[(r["city"], r["timestamp"] // 3600 * 3600)]
+        a[0] += 1
+        if r["temp_k"] is not None:
+            a[1] += r["temp_k"] - 273.15
+            a[2] += 1
+    got = {(r.city, int(r.window_start.timestamp())): r
+           for r in weather_stream.stream_hourly_city_means(spark, sf01).collect()}
+    assert set(got) == set(acc)
+    for key, (n, total, k) in acc.items():
+        g = got[key]
+        assert g.readings == n and int(g.window_end.timestamp()) - key[1] == 3600
+        assert (g.avg_temp_c is None and k == 0) or math.isclose(g.avg_temp_c, total / k, rel_tol=1e-9)

@@ -344,3 +344,13 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_trips(spark, data_dir)
     return repeat_summary(raw, "trip_id", [c for c in raw.columns if c != "trip_id"])
 
+
+
+def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips per payment type: trips, revenue, mean tip and share of tipped trips."""
+    _, trips = _silver(spark, data_dir)
+    return (trips.groupBy("payment_type")
+                 .agg(F.count(F.lit(1)).alias("trip_count"),
+                      F.sum("total_amount").alias("total_revenue"),
+                      F.avg("tip_amount").alias("avg_tip"),
+                      (F.count_if(F.col("tip_amount") > 0) / F.count(F.lit(1)) * F.lit(100.0)).alias("tipped_pct")))

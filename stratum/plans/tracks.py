@@ -178,3 +178,13 @@ def artist_rank_in_genre(spark: SparkSession, data_dir: str, top_ranks: int = 3)
     rank = F.dense_rank().over(Window.partitionBy("genre").orderBy(F.col("avg_popularity").desc()))
     return (per_artist.withColumn("popularity_rank", rank.cast("int"))
                       .where(F.col("popularity_rank") <= top_ranks))
+
+
+def genre_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass / fail / unknown counts of the row rules per raw genre value.
+
+    The same single-pass profile as the audit, grouped by genre, shows which
+    genres bring the failed rows.
+    """
+    prof = dq.profile(raw_tracks(spark, data_dir), row_rules(), by=["genre"])
+    return dq.outcome(prof, GATE_THRESHOLD, by=["genre"]).drop("gate_passed")

@@ -27,7 +27,7 @@ def upsert_version(spark: SparkSession, data_dir: str, version: int = 1) -> Data
     A customer with two different change rows in that version stops the job
     before anything is written.
     """
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     source = (changes(spark, data_dir).where(F.col("version") == F.lit(version))
               .select(*STATE_COLUMNS, "updated_at"))
     merged = upsert(base(spark, data_dir), source, ["customer_id"],

@@ -19,17 +19,21 @@ AUDIT_COLUMNS = ["check_name", "bad_row_count", "bad_row_pct", "status", "checke
 
 @dataclass
 class Job:
-    """One run of one job: its own root, a run id and one run instant."""
+    """One run of one job: its own root, a run id and one run instant.
+
+    ``source`` is the input location; each input gets its own root.
+    """
 
     spark: SparkSession
     name: str
     root: str = ""
     run_id: str = field(default_factory=new_run_id)
     now: _dt.datetime = field(default_factory=run_instant)
+    source: str | None = None
 
     def __post_init__(self) -> None:
         if not self.root:
-            self.root = job_root(self.spark, self.name)
+            self.root = job_root(self.spark, self.name, self.source)
 
     def path(self, *parts: str) -> str:
         return path_join(self.root, *parts)

@@ -18,6 +18,6 @@ def above_mean_of(staff: DataFrame) -> DataFrame:
 
 def above_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff paid above the mean salary, name upper-cased, highest salary first."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     staff = read_table(spark, data_dir, "staff")
     return job.store_sorted(above_mean_of(staff), "above_mean", [F.col("salary").desc(), F.col("id").asc()])

@@ -114,7 +114,7 @@ def top_trips_of(silver: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     bronze = ingest(job, raw_trips(spark, data_dir))
     return job, silver_layer(job, bronze)
 
@@ -123,12 +123,12 @@ def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw trip records, unchanged, plus ``ingested_at``; replaces Bronze."""
-    return ingest(Job(spark, JOB), raw_trips(spark, data_dir))
+    return ingest(Job(spark, JOB, source=data_dir), raw_trips(spark, data_dir))
 
 
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per trip rule over the Bronze rows; appended to the audit log."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     bronze = raw_trips(spark, data_dir)
     return profile_and_audit(job, bronze, trip_rules(), GATE_THRESHOLD).audit
 
@@ -165,7 +165,7 @@ def top_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, audit, gate, Silver and three Gold tables; stops at a failed gate."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     bronze = ingest(job, raw_trips(spark, data_dir))
     trips = silver_layer(job, bronze)
     job.store_sorted(hourly_revenue_of(trips), "hourly_revenue", ["hour_of_day"])
@@ -178,12 +178,12 @@ def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows that failed or stayed unknown, with the rules each broke."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return job.store(dq.quarantine(raw_trips(spark, data_dir), trip_rules()), "quarantine")
 
 
 def _audit_only(spark: SparkSession, data_dir: str, rules: list[dq.Rule], table: str) -> DataFrame:
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return profile_and_audit(job, raw_trips(spark, data_dir), rules, GATE_THRESHOLD,
                              audit_table=table).audit
 
@@ -200,7 +200,7 @@ def tip_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit that pickup and dropoff zones exist in the zone lookup."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     lookup = zones(spark, data_dir)
     trips = raw_trips(spark, data_dir).select("pickup_zone", "dropoff_zone")
     flagged = flag_known_keys(trips, "pickup_zone", lookup, "zone_id", "__pickup_known", ZONE_LOOKUP_MAX_ROWS)
@@ -309,7 +309,7 @@ def daily_audit_of(job: Job, bronze: DataFrame) -> DataFrame:
 
 def daily_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit run per pickup date, appended to an append-only log."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return daily_audit_of(job, raw_trips(spark, data_dir))
 
 
@@ -331,7 +331,7 @@ def audit_trend_of(log: DataFrame) -> DataFrame:
 
 def dq_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each rule's bad-row percentage from one daily run to the next."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return audit_trend_of(daily_audit_of(job, raw_trips(spark, data_dir)))
 
 

@@ -68,7 +68,7 @@ def silver_layer(job: Job, bronze: DataFrame) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return job, silver_layer(job, ingest(job, raw_tracks(spark, data_dir)))
 
 
@@ -95,12 +95,12 @@ def yearly_trend_of(silver: DataFrame) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw track row unchanged plus ``ingested_at``; replaces Bronze."""
-    return ingest(Job(spark, JOB), raw_tracks(spark, data_dir))
+    return ingest(Job(spark, JOB, source=data_dir), raw_tracks(spark, data_dir))
 
 
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen row-rule audit rows and the track id uniqueness row."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return profile_and_audit(job, raw_tracks(spark, data_dir), row_rules(), GATE_THRESHOLD,
                              key_checks=KEY_CHECKS).audit
 
@@ -112,7 +112,7 @@ def dq_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that failed or stayed unknown under the row rules, with rule names."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     return job.store(dq.quarantine(raw_tracks(spark, data_dir), row_rules()), "quarantine")
 
 
@@ -154,7 +154,7 @@ def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, audit, gate, Silver and three Gold tables; a failed gate raises."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     tracks = silver_layer(job, ingest(job, raw_tracks(spark, data_dir)))
     job.store_sorted(top_artists_of(tracks), "top_artists",
                      [F.col("avg_popularity").desc(), F.col("artist_name").asc()])

@@ -20,6 +20,7 @@ from stratum.operators import quality as dq
 from stratum.operators.joins import semi_join
 from stratum.plans.jobs import Job
 from stratum.sources import sinks, topics
+from stratum.session import WAREHOUSE_CONF
 from stratum.sources.readers import read_table
 
 JOB = "weather"
@@ -128,8 +129,12 @@ def append_silver(job: Job, rows: DataFrame, cycles: DataFrame) -> DataFrame:
     path = job.path("silver")
     fresh = rows.select(*SILVER_COLUMNS).withColumn("cycle_day", cycle_day("cycle_id"))
     if sinks.table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        if "cycle_day" not in stored.columns:
+            raise RuntimeError(f"{path} is not partitioned by cycle_day; store Silver under a new warehouse "
+                               f"folder ({WAREHOUSE_CONF}) or move the old table aside")
         days = cycles.select(cycle_day("cycle_id").alias("cycle_day")).distinct()
-        kept = (semi_join(spark.read.parquet(path), days, "cycle_day")
+        kept = (semi_join(stored, days, "cycle_day")
                 .join(cycles, "cycle_id", "left_anti")
                 .select(*fresh.columns))
         fresh = fresh.unionByName(kept).checkpoint(eager=True)
@@ -156,7 +161,7 @@ def rebuild_gold(job: Job, silver: DataFrame) -> None:
 
 
 def _silver_rows(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     bronze = ingest(job, raw_payloads(spark, data_dir))
     prof = job.append_run(cycle_profile(bronze), "dq_profile")
     cycle_audit(job, prof)
@@ -168,7 +173,7 @@ def _silver_rows(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
 
 def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored response routed 'ok' (code 200) or 'error'; both stored apart."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     routes = routed(raw_payloads(spark, data_dir))
     job.store(routes.where(F.col("route") == "ok"), "responses_ok")
     job.store(routes.where(F.col("route") == "error"), "responses_error")
@@ -178,12 +183,12 @@ def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored response flattened into one reading row; replaces Bronze."""
-    return ingest(Job(spark, JOB), raw_payloads(spark, data_dir))
+    return ingest(Job(spark, JOB, source=data_dir), raw_payloads(spark, data_dir))
 
 
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per (fetch cycle, rule) at a zero threshold."""
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     bronze = flatten(raw_payloads(spark, data_dir), job.stamp())
     return cycle_audit(job, job.append_run(cycle_profile(bronze), "dq_profile"))
 
@@ -295,7 +300,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Published to Kafka when the session names bootstrap servers; otherwise
     stored in the job's outbox table in the topic record layout.
     """
-    job = Job(spark, JOB)
+    job = Job(spark, JOB, source=data_dir)
     payloads = raw_payloads(spark, data_dir)
     ok = payloads.where(jsoncols.is_success(jsoncols.payload_code("payload")))
     messages = ok.select("fetch_id", *topics.unkeyed(jsoncols.reading_message_json("payload")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -89,9 +91,23 @@ def warehouse_root(spark: SparkSession) -> str:
     return root
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    """The root of one job, shared with no other job."""
-    return f"{warehouse_root(spark)}/{job}"
+def source_key(source: str) -> str:
+    """Folder name for one input location: its last path part plus a short hash."""
+    location = source.rstrip("/")
+    if "://" not in location:
+        location = os.path.abspath(location)
+    tail = re.sub(r"[^A-Za-z0-9._-]+", "_", location.rsplit("/", 1)[-1])[:40] or "input"
+    return f"{tail}-{hashlib.sha1(location.encode('utf-8')).hexdigest()[:10]}"
+
+
+def job_root(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """The root of one job, shared with no other job.
+
+    With ``source`` (the input location) each input gets its own root, so the
+    same job run over two inputs never mixes their tables.
+    """
+    root = f"{warehouse_root(spark)}/{job}"
+    return root if source is None else f"{root}/{source_key(source)}"
 
 
 def new_run_id() -> str:

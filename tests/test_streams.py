@@ -70,7 +70,7 @@ def test_weather_silver_rerun_is_idempotent(spark, sf001, fresh_warehouse):
     n = first.count()
     second = weather.silver(spark, sf001)
     assert second.count() == n
-    job = Job(spark, weather.JOB)
+    job = Job(spark, weather.JOB, source=sf001)
     stored = spark.read.parquet(job.path("silver"))
     assert stored.count() == n
     assert _same(first, second.drop("ingested_at"))

@@ -114,8 +114,13 @@ def top_trips_of(silver: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
+    """Audit, gate and store Silver straight from the raw rows stamped for this run.
+
+    The Bronze rows are the raw rows plus the run instant, so reports that only
+    need Silver skip storing Bronze again; ``layered_run`` stores it first.
+    """
     job = Job(spark, JOB, source=data_dir)
-    bronze = ingest(job, raw_trips(spark, data_dir))
+    bronze = raw_trips(spark, data_dir).withColumn("ingested_at", job.stamp())
     return job, silver_layer(job, bronze)
 
 

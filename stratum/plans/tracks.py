@@ -68,8 +68,9 @@ def silver_layer(job: Job, bronze: DataFrame) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
+    """Audit, gate and store Silver from the raw rows stamped for this run (Bronze rows)."""
     job = Job(spark, JOB, source=data_dir)
-    return job, silver_layer(job, ingest(job, raw_tracks(spark, data_dir)))
+    return job, silver_layer(job, raw_tracks(spark, data_dir).withColumn("ingested_at", job.stamp()))
 
 
 def top_artists_of(silver: DataFrame, min_tracks: int = 10, k: int = 20) -> DataFrame:

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   descending: bool = False) -> DataFrame:
@@ -35,17 +33,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return best.select(*keys, *[F.col("__best").getField(c).alias(c) for c in payload]).select(*df.columns)
 
 
-def repeated_key_rows(df: DataFrame, key: str, max_keys: int | None = None) -> DataFrame:
+def repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows whose non-null ``key`` occurs more than once, with ``copies`` per key.
 
     The repeated keys are found with a partially aggregated count (one small
     row per key and task before the shuffle); only the rows of those keys are
-    read again, so reports on repeats never shuffle the whole table.
+    kept for the next grouping. The key table is derived from the whole input,
+    so it is joined without a hint and adaptive execution broadcasts it at
+    runtime when it turns out small.
     """
     repeated = (df.where(F.col(key).isNotNull())
                   .groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
                   .where(F.col("copies") > 1))
-    repeated = broadcast_if_small(repeated, max_keys or DEFAULT_BROADCAST_ROWS)
     return df.join(repeated, key, "inner")
 
 

@@ -45,10 +45,6 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> No
        .parquet(path))
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is stored at ``path``."""
     if "://" not in path or path.startswith("file:"):

@@ -98,3 +98,14 @@ def test_single_cycle_run_raises_on_failed_gate(spark, sf001):
 def test_weather_stream_readings_rows_equal_messages(spark, sf001):
     rows = weather_stream.stream_readings(spark, sf001)
     assert rows.count() == weather.raw_messages(spark, sf001).count()
+
+
+def test_readings_source_switches_to_kafka_when_servers_are_set(spark, sf001):
+    from stratum.plans.weather import KAFKA_SERVERS_CONF
+    assert weather_stream.readings_source(spark, sf001).isStreaming
+    spark.conf.set(KAFKA_SERVERS_CONF, "broker.invalid:9092")
+    try:
+        with pytest.raises(Exception, match="(?i)kafka"):
+            weather_stream.readings_source(spark, sf001)
+    finally:
+        spark.conf.unset(KAFKA_SERVERS_CONF)

@@ -9,6 +9,7 @@ driver loop of one small job per cycle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from stratum.operators import quality as dq
 from stratum.operators.joins import semi_join
 from stratum.plans.jobs import Job
 from stratum.sources import sinks, topics
+from stratum.sources.api import ingest_api
 from stratum.session import WAREHOUSE_CONF
 from stratum.sources.readers import read_table
 
@@ -263,6 +265,26 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, cycle_id: int, job: Job
     return rows
 
 
+def fetch_cycle(spark: SparkSession, cities: DataFrame, cycle_id: int, fetch: Callable[[str], str | None],
+                job: Job | None = None) -> DataFrame:
+    """Fetch one polling cycle for every city of ``cities`` and append the responses.
+
+    ``cities`` has a ``city`` column; ``fetch`` (supplied by the caller, who
+    owns endpoints and credentials) runs on the executors, one call per city.
+    The responses are appended in the stored-payload layout that
+    ``run_cycle`` reads, with ``fetch_id`` derived from (cycle, city).
+    """
+    job = job or Job(spark, JOB)
+    fetched = ingest_api(cities, "city", fetch)
+    rows = fetched.select(
+        F.xxhash64(F.lit(cycle_id), F.col("key")).alias("fetch_id"),
+        F.lit(cycle_id).cast("bigint").alias("cycle_id"),
+        F.col("key").alias("requested_city"),
+        "fetched_at",
+        "payload")
+    return job.append_run(rows, "payloads").drop("run_id")
+
+
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Topic records with their reading fields decoded."""
     return messages.select("partition", "offset", *jsoncols.decode_reading_value("value"))

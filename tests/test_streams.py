@@ -109,3 +109,23 @@ def test_readings_source_switches_to_kafka_when_servers_are_set(spark, sf001):
             weather_stream.readings_source(spark, sf001)
     finally:
         spark.conf.unset(KAFKA_SERVERS_CONF)
+
+
+def test_fetched_cycle_feeds_a_cycle_run(spark, sf001):
+    stored = weather.raw_payloads(spark, sf001).where(F.col("cycle_id") == 0).collect()
+    bodies = {r.requested_city: r.payload for r in stored}
+
+    def fetch(city):
+        return bodies.get(city)
+
+    cities = spark.createDataFrame([(c,) for c in bodies], "city string")
+    job = Job(spark, "weather_fetch")
+    fetched = weather.fetch_cycle(spark, cities, 7, fetch, job)
+    assert fetched.count() == len(bodies)
+    assert set(fetched.columns) >= {"fetch_id", "cycle_id", "requested_city", "fetched_at", "payload"}
+    gate = weather.cycle_gate(weather.cycle_profile(weather.flatten(fetched, F.current_timestamp()))).first()
+    if gate.gate_passed:
+        assert weather.run_cycle(spark, fetched, 7, job).count() == gate.total_rows - gate.unknown_rows
+    else:
+        with pytest.raises(dq.QualityGateError):
+            weather.run_cycle(spark, fetched, 7, job)

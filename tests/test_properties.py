@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratum.operators import quality as dq
-from stratum.operators.prefix import running_sum
+from stratum.operators.prefix import dense_rank_desc, running_sum
+from stratum.operators.versions import upsert
 
 amounts = st.one_of(st.none(), st.just(float("nan")), st.floats(-10, 600, allow_nan=False))
 counts = st.one_of(st.none(), st.integers(-2, 8))
@@ -69,3 +70,34 @@ def test_running_sum_equals_window_on_random_groups(spark, data, partitions):
     assert got.keys() == want.keys()
     for seq, total in want.items():
         assert (total is None and got[seq] is None) or math.isclose(got[seq], total, abs_tol=1e-9)
+
+
+spends = st.lists(st.tuples(st.sampled_from(["UK", "UK", "UK", "FR", None]), st.integers(0, 30),
+                            st.one_of(st.none(), st.sampled_from([1.0, 2.5, 2.5, 7.0, 10.0]))),
+                  min_size=1, max_size=40)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spends)
+def test_dense_rank_equals_window_rank(spark, data):
+    df = spark.createDataFrame([(c, i, v) for i, (c, _, v) in enumerate(data)], "country string, id int, spend double")
+    got = {r.id: r.rank for r in dense_rank_desc(df, ["country"], "spend", "rank", partitions=3).collect()}
+    w = Window.partitionBy("country").orderBy(F.col("spend").desc_nulls_last())
+    want = {r.id: r.rank for r in df.withColumn("rank", F.dense_rank().over(w)).collect()}
+    assert got == want
+
+
+changes = st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3", "c4"]), st.sampled_from(["x", "y"])),
+                   min_size=0, max_size=6, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(changes)
+def test_upsert_twice_equals_upsert_once(spark, source_rows):
+    target = spark.createDataFrame([("c1", "a"), ("c2", "b")], "id string, name string")
+    source = spark.createDataFrame(source_rows, "id string, name string")
+    once = upsert(target, source, ["id"])
+    twice = upsert(once, source, ["id"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    expected = {"c1": "a", "c2": "b", **dict(source_rows)}
+    assert dict(map(tuple, once.collect())) == expected

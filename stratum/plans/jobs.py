@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratum.operators import quality as dq
 from stratum.session import job_root, new_run_id, path_join, run_instant
@@ -58,12 +59,20 @@ class Job:
                                 cluster_by=list(partition_by))
         if not sinks.table_exists(self.spark, self.path(table, f"run_id={self.run_id}")):
             return self.spark.createDataFrame([], tagged.schema)
-        return self.read_run(table)
+        written = [f for f in tagged.schema.fields if f.name not in ("run_id", *partition_by)]
+        parts = [tagged.schema[c] for c in ("run_id", *partition_by)]
+        return self.read_run(table, StructType(written + parts))
 
-    def read_run(self, table: str) -> DataFrame:
-        """This run's rows of a log table; only its own partition folder is listed."""
-        return (self.spark.read.option("basePath", self.path(table))
-                .parquet(self.path(table, f"run_id={self.run_id}")))
+    def read_run(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """This run's rows of a log table; only its own partition folder is listed.
+
+        With ``schema`` the partition columns keep their written types instead
+        of types guessed from folder names.
+        """
+        reader = self.spark.read.option("basePath", self.path(table))
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(table, f"run_id={self.run_id}"))
 
     def counts(self, entries: Sequence[tuple[str, str]], run_logs: Sequence[str] = ()) -> DataFrame:
         """``(layer, table_name, row_count)`` of stored tables of this job.

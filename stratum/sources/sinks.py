@@ -22,7 +22,9 @@ def replace_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> Dat
     task. Callers whose rows arrive clustered keep the file count low anyway.
     """
     df.write.mode("overwrite").partitionBy(*columns).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read with the written schema: partition values are folder names, and
+    # inferring their type would turn a country spelled with digits into a number.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_partitions(df: DataFrame, path: str, columns: Sequence[str],

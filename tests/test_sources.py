@@ -84,3 +84,17 @@ def test_staff_above_mean_is_strict(spark, sf001):
     got = staff.above_mean_salary(spark, sf001).collect()
     assert all(r.salary > mean for r in got)
     assert [r.salary for r in got] == sorted((r.salary for r in got), reverse=True)
+
+
+def test_partition_values_keep_their_written_type(spark):
+    # Made-up rows: a country spelled with digits and a date partition holding only nulls.
+    df = spark.createDataFrame([("123", 1.0), ("Peru", 2.0)], "Country string, v double")
+    path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
+    stored = sinks.replace_partitioned(df, path, ["Country"])
+    assert dict(stored.dtypes)["Country"] == "string"
+    assert sorted(r.Country for r in stored.collect()) == ["123", "Peru"]
+    from stratum.plans.jobs import Job
+    job = Job(spark, "typed_log", root=tempfile.mkdtemp(prefix="log-"))
+    rows = spark.createDataFrame([(None, 1)], "run_date date, n int")
+    back = job.append_run(rows, "log", partition_by=["run_date"])
+    assert dict(back.dtypes)["run_date"] == "date" and back.first().run_date is None

@@ -1,4 +1,10 @@
-"""Customer table versions: upsert of one version, state as of a version, history."""
+"""Customer table versions: upsert of one version, state as of a version, history.
+
+The state as of a version is a grouped ``max(struct(version, ...))`` per
+customer (combined per task before the shuffle); the history's per-customer
+window holds one row per version of that customer, so it is bounded by the
+number of versions, not by the number of changes.
+"""
 
 from __future__ import annotations
 

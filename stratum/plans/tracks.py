@@ -189,3 +189,19 @@ def genre_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prof = dq.profile(raw_tracks(spark, data_dir), row_rules(), by=["genre"])
     return dq.outcome(prof, GATE_THRESHOLD, by=["genre"]).drop("gate_passed")
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names that differ only by case or surrounding spaces.
+
+    Per folded name (spaces trimmed, lower case) with more than one raw
+    spelling: the number of spellings and of raw rows. Such spellings split
+    the per-artist reports, which group names exactly as stored.
+    """
+    raw = raw_tracks(spark, data_dir).where(F.col("artist_name").isNotNull())
+    folded = F.lower(F.trim(F.col("artist_name")))
+    per_spelling = (raw.groupBy(folded.alias("folded_name"), "artist_name")
+                       .agg(F.count(F.lit(1)).alias("rows")))
+    return (per_spelling.groupBy("folded_name")
+                        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").cast("bigint").alias("rows"))
+                        .where(F.col("spellings") > 1))

@@ -285,6 +285,22 @@ def fetch_cycle(spark: SparkSession, cities: DataFrame, cycle_id: int, fetch: Ca
     return job.append_run(rows, "payloads").drop("run_id")
 
 
+def city_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested city: responses naming another city, exactly and ignoring case.
+
+    Counts responses whose returned name is present but differs from the
+    requested city as stored, those that still differ after lower-casing both,
+    and those with an empty name. Repeated fetches count each time.
+    """
+    readings = flatten(raw_payloads(spark, data_dir), F.current_timestamp())
+    named = F.col("city").isNotNull()
+    return (readings.groupBy("requested_city")
+                    .agg(F.count(F.lit(1)).alias("responses"),
+                         F.count_if(named & (F.col("city") != F.col("requested_city"))).alias("name_differs"),
+                         F.count_if(named & (F.lower("city") != F.lower("requested_city"))).alias("differs_ignoring_case"),
+                         F.count_if(F.col("city") == F.lit("")).alias("empty_name")))
+
+
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Topic records with their reading fields decoded."""
     return messages.select("partition", "offset", *jsoncols.decode_reading_value("value"))

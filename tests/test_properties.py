@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratum.operators import quality as dq
+from stratum.operators.dedupe import first_per_key
 from stratum.operators.prefix import dense_rank_desc, running_sum
 from stratum.operators.versions import upsert
 
@@ -101,3 +102,19 @@ def test_upsert_twice_equals_upsert_once(spark, source_rows):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     expected = {"c1": "a", "c2": "b", **dict(source_rows)}
     assert dict(map(tuple, once.collect())) == expected
+
+
+keyed = st.lists(st.tuples(st.sampled_from(["a", "a", "a", "b", None]), st.integers(0, 50), st.text("xyz", max_size=3)),
+                 min_size=0, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keyed)
+def test_first_per_key_keeps_the_smallest_row_of_each_key(spark, data):
+    df = spark.createDataFrame(data, "k string, o int, payload string")
+    got = {r.k: (r.o, r.payload) for r in first_per_key(df, ["k"], ["o"]).collect()}
+    want = {}
+    for k, o, p in data:
+        if k not in want or o < want[k][0]:
+            want[k] = (o, p)
+    assert got == want

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import packing, token_store
+from stratum.llm import decontamination, language, packing, quality, simhash, token_store, toxicity
 from stratum.llm.tables import run_folder
 from stratum.session import data_path
 
@@ -38,3 +38,48 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_store(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out() -> F.Column:
+    """A fifth of the ids, never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, with a fifth of the labels held out."""
+    labels = (_table(spark, data_dir, "labels").where(~_held_out())
+              .select("doc_id", F.col("quality").alias("label")))
+    scored = quality.score(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, then whether it is toxic junk text.
+
+    The labels name no kinds of toxicity; the second category is made of the
+    documents marked both toxic and of low quality.
+    """
+    documents = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").withColumn(
+        "toxic_junk", ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int"))
+    categories = ["toxic", "toxic_junk"]
+    scored = toxicity.score(documents, toxicity.fit(documents, labels, categories), categories)
+    return scored.select("doc_id", F.col("toxic").alias("score"), (F.col("toxic") >= toxicity.THRESHOLD).cast("int").alias("toxic"),
+                         F.col("toxic_junk").alias("junk_score"), (F.col("toxic_junk") >= toxicity.THRESHOLD).cast("int").alias("toxic_junk"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and the benchmark items they contain."""
+    return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page from its text, markup, address and host."""
+    return language.page_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))

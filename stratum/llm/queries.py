@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import decontamination, language, packing, quality, simhash, token_store, toxicity
+from stratum.llm import repeated_passages as repeats
 from stratum.llm.tables import run_folder
 from stratum.session import data_path
 
@@ -83,3 +84,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every page from its text, markup, address and host."""
     return language.page_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 400 bytes that repeat."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.col("cut.removed")
+    return repeats.without_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"]).alias("n_removed"),
+        F.size(removed).cast("long").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))

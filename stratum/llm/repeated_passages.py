@@ -196,11 +196,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = F.transform("ranges", lambda r: F.struct((F.col("first") + r["a"]).alias("begin"),
                                                      (F.col("first") + r["b"] + length - 1).alias("end")))
     removed = (placed.join(found, ["anchor", "segment"]).select("id", "hash", spans.alias("s")).groupBy("id", "hash")
-               .agg(F.flatten(F.collect_list("s")).alias("__spans")))
+               .agg(F.flatten(F.collect_list("s")).alias("__spans"))
+               .withColumnsRenamed({"id": "__id", "hash": "__hash"}))
     keyed = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "__hash": F.xxhash64(data)})
-    joined = keyed.join(removed, (F.col("__id") == F.col("id")) & (F.col("__hash") == F.col("hash")), "left")
+    joined = keyed.join(removed, ["__id", "__hash"], "left")
     without = F.pandas_udf(_without, "struct<kept:binary,removed:array<struct<begin:long,end:long>>>")
-    return joined.select(*(keyed[c] for c in docs.columns), without(data, "__spans").alias("cut"))
+    return joined.select(*docs.columns, without(data, "__spans").alias("cut"))
 
 
 def _decoded(column: pd.Series) -> pd.Series:

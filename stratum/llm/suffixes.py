@@ -25,7 +25,8 @@ def _refined(ranks: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> None:
 
     A rank is the place of the group's first row, so other groups stay as they are.
     """
-    _, keys = np.unique(keys, return_inverse=True)
+    if (int(ranks[rows].max()) + 1) * (int(keys.max()) + 1) >= 1 << 63:
+        _, keys = np.unique(keys, return_inverse=True)
     mixed = ranks[rows] * (int(keys.max()) + 1) + keys
     order = np.argsort(mixed)
     rows, mixed = rows[order], mixed[order]

@@ -44,13 +44,16 @@ class Job:
         return F.lit(self.now).cast("timestamp")
 
     def store(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace one table of this job and return its stored rows."""
-        return sinks.replace_table(df, self.path(table))
+        """Store a new version of one table of this job and return its rows."""
+        return sinks.store_version(df, self.path(table))
+
+    def current(self, table: str) -> DataFrame:
+        """The current rows of one table of this job."""
+        return sinks.current_version(self.spark, self.path(table))
 
     def store_sorted(self, df: DataFrame, table: str, order) -> DataFrame:
-        """Replace a table written in ``order`` and return it in that order."""
-        stored = sinks.replace_table(df.orderBy(*order), self.path(table))
-        return stored.orderBy(*order)
+        """Store a table written in ``order`` and return it in that order."""
+        return self.store(df.orderBy(*order), table).orderBy(*order)
 
     def append_run(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append this run's rows to a log table and return exactly those rows."""
@@ -81,7 +84,7 @@ class Job:
         """
         parts = []
         for layer, table in entries:
-            stored = self.read_run(table) if table in run_logs else self.spark.read.parquet(self.path(table))
+            stored = self.read_run(table) if table in run_logs else self.current(table)
             parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
         return reduce(DataFrame.unionByName, parts)
@@ -100,9 +103,12 @@ def profile_and_audit(job: Job, df: DataFrame, rules: Sequence[dq.Rule], thresho
     """Profile ``df`` in one pass, store the audit of this run, return it with the outcome.
 
     The one-row profile is stored first, so the audit and the gate decision
-    both read that row instead of scanning the input again.
+    both read that row instead of scanning the input again. In the profile log
+    ``rule_set`` names the audit and ``bad_rows`` has the count of each rule.
     """
-    prof = job.append_run(dq.profile(df, rules, key_checks=key_checks), "dq_profile")
+    counts = [x for i, rule in enumerate(rules) for x in (F.lit(rule.name), F.col(f"bad_{i}"))]
+    prof = job.append_run(dq.profile(df, rules, key_checks=key_checks)
+                          .withColumns({"rule_set": F.lit(audit_table), "bad_rows": F.create_map(*counts)}), "dq_profile")
     audit = (dq.audit_rows(prof, rules, threshold, key_checks=key_checks)
                .withColumn("checked_at", job.stamp()))
     stored = job.append_run(audit, audit_table)
@@ -110,14 +116,21 @@ def profile_and_audit(job: Job, df: DataFrame, rules: Sequence[dq.Rule], thresho
     return CheckedRun(stored.orderBy("rule_order").select(*AUDIT_COLUMNS), outcome_row)
 
 
-def gated_layer(job: Job, bronze: DataFrame, rules: Sequence[dq.Rule], threshold: float,
-                derive: Callable[[DataFrame], DataFrame], table: str = "silver",
-                key_checks: Sequence[dq.KeyCheck] = ()) -> DataFrame:
-    """Audit, gate and store the passing rows of ``bronze`` after ``derive``.
+def gated_rows(job: Job, bronze: DataFrame, rules: Sequence[dq.Rule], threshold: float,
+               derive: Callable[[DataFrame], DataFrame], table: str = "silver",
+               key_checks: Sequence[dq.KeyCheck] = ()) -> DataFrame:
+    """Audit and gate ``bronze``; the passing rows after ``derive``, not stored.
 
-    The audit is stored before the gate decides; a failed gate raises
-    ``QualityGateError`` and the stored table is left untouched.
+    A report that aggregates them reads only the columns it needs. The audit is
+    stored before the gate decides; a failed gate raises ``QualityGateError``.
     """
     run = profile_and_audit(job, bronze, rules, threshold, key_checks)
     dq.raise_if_failed(run.outcome, threshold, f"{job.name} {table}")
-    return job.store(derive(dq.keep_passed(bronze, rules)), table)
+    return derive(dq.keep_passed(bronze, rules))
+
+
+def gated_layer(job: Job, bronze: DataFrame, rules: Sequence[dq.Rule], threshold: float,
+                derive: Callable[[DataFrame], DataFrame], table: str = "silver",
+                key_checks: Sequence[dq.KeyCheck] = ()) -> DataFrame:
+    """Store the rows of ``gated_rows``; a failed gate leaves the current table as it is."""
+    return job.store(gated_rows(job, bronze, rules, threshold, derive, table, key_checks), table)

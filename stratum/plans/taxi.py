@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 from stratum.functions.timeparts import duration_seconds, utc_date, utc_day_of_week, utc_hour
 from stratum.operators import quality as dq
 from stratum.operators.dedupe import repeat_summary
-from stratum.operators.joins import broadcast_if_small, flag_known_keys, missing_from_lookup
+from stratum.operators.joins import flag_known_keys, missing_from_lookup
 from stratum.operators.topk import top_groups, top_rows
-from stratum.plans.jobs import Job, gated_layer, profile_and_audit
+from stratum.plans.jobs import Job, gated_layer, gated_rows, profile_and_audit
 from stratum.sources.readers import read_table
 
 JOB = "taxi"
 GATE_THRESHOLD = 0.05
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
-# The lookup is fixed at a few hundred zones; this bound only guards the broadcast.
-ZONE_LOOKUP_MAX_ROWS = 100_000
 
 
 def trip_seconds() -> Column:
@@ -56,7 +54,7 @@ def extra_rules() -> list[dq.Rule]:
     return [
         dq.check("speed_over_120_mph", speed > 120),
         dq.check("tip_without_card", (F.col("tip_amount") > 0) & (F.col("payment_type") != 1)),
-        dq.check("flag_format", ~F.col("store_and_fwd_flag").isin("Y", "N")),
+        dq.check("flag_format", ~F.col("store_and_fwd_flag").rlike(r"\A[YN]\z")),
     ]
 
 
@@ -114,14 +112,10 @@ def top_trips_of(silver: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
-    """Audit, gate and store Silver straight from the raw rows stamped for this run.
-
-    The Bronze rows are the raw rows plus the run instant, so reports that only
-    need Silver skip storing Bronze again; ``layered_run`` stores it first.
-    """
+    """Audited and gated Silver rows of this run, derived from the raw rows and not stored."""
     job = Job(spark, JOB, source=data_dir)
     bronze = raw_trips(spark, data_dir).withColumn("ingested_at", job.stamp())
-    return job, silver_layer(job, bronze)
+    return job, gated_rows(job, bronze, trip_rules(), GATE_THRESHOLD, with_trip_parts)
 
 
 # ---------------------------------------------------------------- entry points
@@ -145,8 +139,9 @@ def dq_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gated Silver trips with duration, pickup hour and weekday."""
-    return _silver(spark, data_dir)[1]
+    """Gated Silver trips with duration, pickup hour and weekday; the stored Silver."""
+    job, trips = _silver(spark, data_dir)
+    return job.store(trips, "silver")
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +203,8 @@ def zone_referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, JOB, source=data_dir)
     lookup = zones(spark, data_dir)
     trips = raw_trips(spark, data_dir).select("pickup_zone", "dropoff_zone")
-    flagged = flag_known_keys(trips, "pickup_zone", lookup, "zone_id", "__pickup_known", ZONE_LOOKUP_MAX_ROWS)
-    flagged = flag_known_keys(flagged, "dropoff_zone", lookup, "zone_id", "__dropoff_known", ZONE_LOOKUP_MAX_ROWS)
+    flagged = flag_known_keys(trips, "pickup_zone", lookup, "zone_id", "__pickup_known")
+    flagged = flag_known_keys(flagged, "dropoff_zone", lookup, "zone_id", "__dropoff_known")
     rules = [dq.known_key("__pickup_known", "pickup_zone", "unknown_pickup_zone"),
              dq.known_key("__dropoff_known", "dropoff_zone", "unknown_dropoff_zone")]
     return profile_and_audit(job, flagged, rules, GATE_THRESHOLD, audit_table="dq_audit_zones").audit
@@ -218,12 +213,11 @@ def zone_referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_unknown_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips whose pickup zone is null or missing from the lookup."""
     return missing_from_lookup(raw_trips(spark, data_dir), "pickup_zone",
-                               zones(spark, data_dir), "zone_id", ZONE_LOOKUP_MAX_ROWS)
+                               zones(spark, data_dir), "zone_id")
 
 
 def _zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(zones(spark, data_dir).select("zone_id", "borough", "zone_name"),
-                              ZONE_LOOKUP_MAX_ROWS)
+    return zones(spark, data_dir).select("zone_id", "borough", "zone_name")
 
 
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,14 +295,18 @@ def run_date() -> Column:
     return F.coalesce(utc_date(PICKUP), utc_date(DROPOFF))
 
 
-def daily_audit_of(job: Job, bronze: DataFrame) -> DataFrame:
+def append_daily_audit(job: Job, bronze: DataFrame) -> DataFrame:
     """Audit the trip rules once per run date and append the runs to the audit log."""
     rules = trip_rules()
     prof = dq.profile(bronze.withColumn("run_date", run_date()), rules, by=["run_date"])
     audit = (dq.audit_rows(prof, rules, GATE_THRESHOLD, by=["run_date"], with_total=True)
                .withColumn("checked_at", job.stamp()))
-    stored = job.append_run(audit, "audit_log", partition_by=["run_date"])
-    return stored.select("run_date", "check_name", "total_rows", "bad_row_count",
+    return job.append_run(audit, "audit_log", partition_by=["run_date"])
+
+
+def daily_audit_of(job: Job, bronze: DataFrame) -> DataFrame:
+    """The audit rows that this run added to the log."""
+    return append_daily_audit(job, bronze).select("run_date", "check_name", "total_rows", "bad_row_count",
                          "bad_row_pct", "status", "checked_at")
 
 
@@ -335,9 +333,18 @@ def audit_trend_of(log: DataFrame) -> DataFrame:
 
 
 def dq_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change of each rule's bad-row percentage from one daily run to the next."""
+    """Change of each rule's bad-row percentage from one daily run to the next.
+
+    Audits the given trips first, then reads the whole log, earlier runs included.
+    """
     job = Job(spark, JOB, source=data_dir)
-    return audit_trend_of(daily_audit_of(job, raw_trips(spark, data_dir)))
+    return trend_after(job, raw_trips(spark, data_dir))
+
+
+def trend_after(job: Job, bronze: DataFrame) -> DataFrame:
+    """Append the audit of ``bronze`` to the job's log and return the trend over all of it."""
+    added = append_daily_audit(job, bronze)
+    return audit_trend_of(job.spark.read.schema(added.schema).parquet(job.path("audit_log")))
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratum.operators import quality as dq
 from stratum.operators.dedupe import first_per_key, repeat_summary
 from stratum.operators.topk import top_groups
-from stratum.plans.jobs import Job, gated_layer, profile_and_audit
+from stratum.plans.jobs import Job, gated_layer, gated_rows, profile_and_audit
 from stratum.sources.readers import read_table
 
 JOB = "tracks"
@@ -68,9 +68,10 @@ def silver_layer(job: Job, bronze: DataFrame) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
-    """Audit, gate and store Silver from the raw rows stamped for this run (Bronze rows)."""
+    """Audited and gated Silver rows of this run, derived from the raw rows and not stored."""
     job = Job(spark, JOB, source=data_dir)
-    return job, silver_layer(job, raw_tracks(spark, data_dir).withColumn("ingested_at", job.stamp()))
+    bronze = raw_tracks(spark, data_dir).withColumn("ingested_at", job.stamp())
+    return job, gated_rows(job, bronze, row_rules(), GATE_THRESHOLD, clean, key_checks=KEY_CHECKS)
 
 
 def top_artists_of(silver: DataFrame, min_tracks: int = 10, k: int = 20) -> DataFrame:
@@ -130,8 +131,9 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gated Silver tracks: one per track id, duration in minutes."""
-    return _silver(spark, data_dir)[1]
+    """Gated Silver tracks: one per track id, duration in minutes; the stored Silver."""
+    job, tracks = _silver(spark, data_dir)
+    return job.store(tracks, "silver")
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:

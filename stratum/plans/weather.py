@@ -22,7 +22,6 @@ from stratum.operators.joins import semi_join
 from stratum.plans.jobs import Job
 from stratum.sources import sinks, topics
 from stratum.sources.api import ingest_api
-from stratum.session import WAREHOUSE_CONF
 from stratum.sources.readers import read_table
 
 JOB = "weather"
@@ -32,7 +31,6 @@ GATE_THRESHOLD = 0.0
 KAFKA_SERVERS_CONF = "stratum.weather.kafka.servers"
 READINGS_TOPIC = "weather-readings"
 WINDY_ABOVE = 5
-CYCLES_PER_DAY = 144
 FETCH_COLUMNS = ["fetch_id", "cycle_id", "requested_city", "fetched_at"]
 BRONZE_COLUMNS = FETCH_COLUMNS + ["city", "temp_k", "humidity", "wind_speed", "weather", "ingested_at"]
 SILVER_COLUMNS = BRONZE_COLUMNS + ["temperature_c"]
@@ -111,37 +109,24 @@ def passing_rows(bronze: DataFrame, gate: DataFrame) -> DataFrame:
     return with_celsius(dq.keep_passed(semi_join(bronze, passing_cycles(gate), "cycle_id"), reading_rules()))
 
 
-def cycle_day(cycle) -> Column:
-    """Whole polling days since the first cycle (144 ten-minute cycles a day)."""
-    return F.floor(F.col(cycle) / F.lit(CYCLES_PER_DAY)).cast("bigint")
+def append_silver(job: Job, rows: DataFrame) -> DataFrame:
+    """Append the passing cycles of one run to Silver and return them as stored.
 
+    Every append has a folder of its own and rewrites nothing. ``stored_silver``
+    reads each cycle from the latest run that has it, so a cycle that runs again
+    is never counted twice.
+    """
+    append = Job(job.spark, job.name, root=job.root)
+    return append.append_run(rows.select(*SILVER_COLUMNS), "silver").select(*SILVER_COLUMNS)
 
-def append_silver(job: Job, rows: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Add the passing cycles to Silver and return their rows.
 
-    Silver is partitioned by polling day, not by cycle, so a day holds one
-    folder however many cycles it has. A run replaces the rows of its own
-    cycles and keeps every other cycle of the days it touches: the touched
-    days are read, merged with the new rows, checkpointed (which cuts the
-    lineage back to the files about to be replaced) and written back with
-    dynamic partition overwrite. Rerunning a cycle therefore never adds its
-    rows twice.
-    """
-    spark = job.spark
-    path = job.path("silver")
-    fresh = rows.select(*SILVER_COLUMNS).withColumn("cycle_day", cycle_day("cycle_id"))
-    if sinks.table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        if "cycle_day" not in stored.columns:
-            raise RuntimeError(f"{path} is not partitioned by cycle_day; store Silver under a new warehouse "
-                               f"folder ({WAREHOUSE_CONF}) or move the old table aside")
-        days = cycles.select(cycle_day("cycle_id").alias("cycle_day")).distinct()
-        kept = (semi_join(stored, days, "cycle_day")
-                .join(cycles, "cycle_id", "left_anti")
-                .select(*fresh.columns))
-        fresh = fresh.unionByName(kept).checkpoint(eager=True)
-    sinks.overwrite_partitions(fresh, path, ["cycle_day"])
-    return semi_join(spark.read.parquet(path), cycles, "cycle_id").select(*SILVER_COLUMNS)
+def stored_silver(job: Job, like: DataFrame) -> DataFrame:
+    """All of Silver, each cycle once; ``like`` has its columns for the case that none is stored."""
+    if not sinks.table_exists(job.spark, job.path("silver")):
+        return like.limit(0)
+    runs = job.spark.read.parquet(job.path("silver"))
+    latest = runs.groupBy("cycle_id").agg(F.max("run_id").alias("run_id"))
+    return runs.join(latest, ["cycle_id", "run_id"], "left_semi").select(*SILVER_COLUMNS)
 
 
 def by_temperature_of(silver: DataFrame) -> DataFrame:
@@ -162,13 +147,18 @@ def rebuild_gold(job: Job, silver: DataFrame) -> None:
     job.store(windy_of(silver), "windy")
 
 
-def _silver_rows(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
+def _silver_rows(spark: SparkSession, data_dir: str, keep: bool = False) -> tuple[Job, DataFrame, DataFrame]:
+    """The job, the readings of its passing cycles and the decisions on all cycles.
+
+    With ``keep`` Bronze is stored first and the readings come from it.
+    """
     job = Job(spark, JOB, source=data_dir)
-    bronze = ingest(job, raw_payloads(spark, data_dir))
+    payloads = raw_payloads(spark, data_dir)
+    bronze = ingest(job, payloads) if keep else flatten(payloads, job.stamp())
     prof = job.append_run(cycle_profile(bronze), "dq_profile")
     cycle_audit(job, prof)
     gate = cycle_gate(prof)
-    return job, append_silver(job, passing_rows(bronze, gate), passing_cycles(gate))
+    return job, passing_rows(bronze, gate), gate
 
 
 # ---------------------------------------------------------------- entry points
@@ -179,8 +169,7 @@ def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = routed(raw_payloads(spark, data_dir))
     job.store(routes.where(F.col("route") == "ok"), "responses_ok")
     job.store(routes.where(F.col("route") == "error"), "responses_error")
-    return (job.spark.read.parquet(job.path("responses_ok"))
-            .unionByName(job.spark.read.parquet(job.path("responses_error"))))
+    return job.current("responses_ok").unionByName(job.current("responses_error"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,26 +191,27 @@ def cycle_gate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings of passing cycles, in Celsius."""
-    return _silver_rows(spark, data_dir)[1]
+    """Readings of passing cycles, in Celsius; appended to Silver."""
+    job, rows, _ = _silver_rows(spark, data_dir, keep=True)
+    return append_silver(job, rows)
 
 
 def by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings from warmest to coldest."""
-    job, rows = _silver_rows(spark, data_dir)
+    job, rows, _ = _silver_rows(spark, data_dir)
     order = [F.col("temperature_c").desc()]
     return job.store_sorted(by_temperature_of(rows), "by_temperature", order)
 
 
 def by_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings from windiest to calmest."""
-    job, rows = _silver_rows(spark, data_dir)
+    job, rows, _ = _silver_rows(spark, data_dir)
     return job.store_sorted(by_wind_of(rows), "by_wind", [F.col("wind_speed").desc()])
 
 
 def windy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings with wind speed strictly above 5."""
-    job, rows = _silver_rows(spark, data_dir)
+    job, rows, _ = _silver_rows(spark, data_dir)
     return job.store(windy_of(rows), "windy")
 
 
@@ -231,15 +221,14 @@ def layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns per cycle the Bronze rows, the Silver rows it added and whether it
     passed.
     """
-    job, _ = _silver_rows(spark, data_dir)
-    rebuild_gold(job, job.spark.read.parquet(job.path("silver")))
-    prof = job.read_run("dq_profile")
-    gate = cycle_gate(prof)
-    return gate.select(
+    job, rows, gate = _silver_rows(spark, data_dir, keep=True)
+    added = append_silver(job, rows)
+    rebuild_gold(job, stored_silver(job, added))
+    counts = added.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+    return gate.join(counts, "cycle_id", "left").select(
         "cycle_id",
         F.col("total_rows").alias("bronze_rows"),
-        F.when(F.col("gate_passed"), F.col("total_rows") - F.col("failed_rows") - F.col("unknown_rows"))
-         .otherwise(F.lit(0)).cast("bigint").alias("silver_rows"),
+        F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
         F.when(F.col("gate_passed"), F.lit("passed")).otherwise(F.lit("failed")).alias("run_status"),
     )
 
@@ -260,8 +249,8 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, cycle_id: int, job: Job
         raise dq.QualityGateError(
             f"weather cycle {cycle_id}: {decision['failed_rows']} of {decision['total_rows']} readings failed")
     gate = cycle_gate(prof)
-    rows = append_silver(job, passing_rows(bronze, gate), passing_cycles(gate))
-    rebuild_gold(job, job.spark.read.parquet(job.path("silver")))
+    rows = append_silver(job, passing_rows(bronze, gate))
+    rebuild_gold(job, stored_silver(job, rows))
     return rows
 
 

@@ -10,13 +10,12 @@ from stratum.sources.readers import (
 )
 from stratum.sources.sinks import (
     append_partitions,
-    overwrite_partitions,
     replace_partitioned,
-    replace_table,
+    store_version,
 )
 
 __all__ = [
-    "append_partitions", "overwrite_partitions", "range_table", "read_csv",
+    "append_partitions", "range_table", "read_csv",
     "read_json_lines", "read_parquet", "read_table", "replace_partitioned",
-    "replace_table", "rows_table",
+    "store_version", "rows_table",
 ]

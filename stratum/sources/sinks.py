@@ -1,17 +1,38 @@
-"""Table writers. Every layer is a Parquet folder; reading it back cuts lineage."""
+"""Table writers. Every layer is a Parquet folder; reading it back cuts lineage.
+
+A table that is stored again gets a new version in a folder of its own, so a
+result of an earlier run stays readable. The latest complete version is the
+current one. Old versions are left to the storage's retention rules.
+"""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.session import new_run_id, path_join
+
+
+def new_version(path: str) -> str:
+    """Folder for the next version of the table at ``path``."""
+    return path_join(path, f"v-{new_run_id()}")
+
+
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the current version of the table at ``path`` and return the stored rows."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at ``path`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def current_version(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the latest version that was written completely."""
+    complete = [name for name in children(spark, path)
+                if name.startswith("v-") and "_SUCCESS" in children(spark, path_join(path, name))]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of {path}")
+    return spark.read.parquet(path_join(path, max(complete)))
 
 
 def replace_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
@@ -39,23 +60,15 @@ def append_partitions(df: DataFrame, path: str, columns: Sequence[str],
     out.write.mode("append").partitionBy(*columns).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; idempotent per partition."""
-    (df.repartition(*columns).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*columns)
-       .parquet(path))
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, asked of the path's own file system; none if it isn't a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder) or not files.getFileStatus(folder).isDirectory():
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(folder)]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table is stored at ``path``."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    """True when a folder with data is stored at ``path``."""
+    return any(not name.startswith((".", "_")) for name in children(spark, path))

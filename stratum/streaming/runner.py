@@ -88,39 +88,3 @@ def routed_append(stream: DataFrame, routes: dict[str, tuple[Callable[[DataFrame
     if name:
         writer = writer.queryName(name)
     return writer.start()
-
-
-def versioned_updates(path: str) -> Callable[[DataFrame, int], None]:
-    """Batch writer for update mode: each batch's changed rows in their own folder.
-
-    A rerun batch replaces its own folder, so retries add nothing twice;
-    ``latest_versions`` reads the newest version of every key.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-    return write
-
-
-def update_aggregate(aggregate: DataFrame, path: str, checkpoint: str,
-                     name: str | None = None) -> StreamingQuery:
-    """Run a watermarked aggregate in update mode into a versioned table.
-
-    Only groups changed by a batch are written; state older than the
-    watermark is dropped, so memory stays bounded however long the stream runs.
-    """
-    writer = (aggregate.writeStream.outputMode("update")
-              .foreachBatch(versioned_updates(path))
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key in a table written by ``versioned_updates``."""
-    stored = spark.read.parquet(path)
-    values = [c for c in stored.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*values), F.col("batch")).alias("__latest")
-    return (stored.groupBy(*keys).agg(latest)
-                  .select(*keys, *[F.col("__latest").getField(c).alias(c) for c in values]))

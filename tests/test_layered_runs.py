@@ -9,10 +9,12 @@ from stratum.operators.quality import QualityGateError
 from stratum.plans import orders, taxi, tracks, weather
 from stratum.plans.jobs import Job
 from stratum.session import job_root
+from stratum.sources.sinks import current_version
 
 
 def _stored(spark, root, table):
-    return spark.read.parquet(os.path.join(root, table))
+    path = os.path.join(root, table)
+    return spark.read.parquet(path) if table in ("dq_audit",) else current_version(spark, path)
 
 
 RAW = {"taxi": taxi.raw_trips, "tracks": tracks.raw_tracks}
@@ -54,7 +56,7 @@ def test_failed_gate_stops_after_bronze_and_audit(spark, odd):
 def test_weather_gold_is_rebuilt_from_silver(spark, sf001):
     runs = weather.layered_run(spark, sf001).collect()
     root = job_root(spark, weather.JOB, sf001)
-    silver = _stored(spark, root, "silver")
+    silver = weather.stored_silver(Job(spark, weather.JOB, root=root), None)
     assert _stored(spark, root, "by_temperature").count() == silver.count()
     assert _stored(spark, root, "windy").count() == silver.where(F.col("wind_speed") > 5).count()
     added = sum(r.silver_rows for r in runs)
@@ -68,3 +70,45 @@ def test_weather_gold_is_rebuilt_from_silver(spark, sf001):
 def test_job_roots_are_per_input(spark, sf001, sf01):
     assert Job(spark, "x", source=sf001).root != Job(spark, "x", source=sf01).root
     assert Job(spark, "x", source=sf001).root == Job(spark, "x", source=sf001 + "/").root
+
+
+def test_results_stay_readable_after_later_runs(spark, sf001):
+    first = [taxi.silver(spark, sf001), taxi.hourly_revenue(spark, sf001), tracks.silver(spark, sf001),
+             orders.silver(spark, sf001), weather.silver(spark, sf001), weather.windy(spark, sf001)]
+    counts = [df.count() for df in first]
+    for run in (taxi.layered_run, tracks.layered_run, orders.layered_run, weather.layered_run, weather.windy):
+        run(spark, sf001)
+    assert [df.count() for df in first] == counts
+
+
+def test_reports_leave_silver_as_it_is(spark, sf001):
+    taxi.silver(spark, sf001)
+    folder = os.path.join(job_root(spark, taxi.JOB, sf001), "silver")
+    before = os.listdir(folder)
+    taxi.hourly_revenue(spark, sf001)
+    assert os.listdir(folder) == before
+
+
+def test_weather_run_with_only_failing_cycles(spark, sf001, tmp_path):
+    failing = weather.cycle_gate_decisions(spark, sf001).where(~F.col("gate_passed")).limit(2)
+    payloads = weather.raw_payloads(spark, sf001).join(failing.select("cycle_id"), "cycle_id", "left_semi")
+    payloads.write.parquet(str(tmp_path / "weather_payloads.parquet"))
+    runs = weather.layered_run(spark, str(tmp_path)).collect()
+    assert runs and all((r.silver_rows, r.run_status) == (0, "failed") for r in runs)
+
+
+def test_second_daily_run_sees_the_first_in_the_log(spark, sf001, tmp_path):
+    job, trips = Job(spark, "trend", root=str(tmp_path)), taxi.raw_trips(spark, sf001).withColumn("d", taxi.run_date())
+    days = [r.d for r in trips.groupBy("d").count().orderBy(F.desc("count")).limit(2).collect()]
+    for day in sorted(days):
+        trend = taxi.trend_after(Job(spark, "trend", root=job.root), trips.where(F.col("d") == F.lit(day)).drop("d"))
+    assert trend.where(F.col("prev_bad_row_pct").isNotNull()).count() == len(taxi.trip_rules())
+
+
+def test_profile_log_names_rule_sets_and_rules(spark, sf001):
+    taxi.dq_audit(spark, sf001)
+    taxi.extra_rules_audit(spark, sf001)
+    log = spark.read.parquet(os.path.join(job_root(spark, taxi.JOB, sf001), "dq_profile"))
+    named = {r.rule_set: set(r.bad_rows) for r in log.select("rule_set", "bad_rows").collect()}
+    assert named["dq_audit"] == {r.name for r in taxi.trip_rules()}
+    assert named["dq_audit_extra"] == {r.name for r in taxi.extra_rules()}

@@ -103,7 +103,7 @@ def test_failed_gate_stores_audit_and_leaves_silver(spark):
         gated_layer(failing, _rows(spark, 6), [dq.check("neg", F.col("amount") <= 0)], 0.05, lambda d: d)
     log = spark.read.parquet(failing.path("dq_audit")).where(F.col("run_id") == failing.run_id)
     assert log.select("bad_row_count").first()[0] == 6
-    assert spark.read.parquet(job.path("silver")).where(F.col("amount") <= 0).count() == 0
+    assert job.current("silver").where(F.col("amount") <= 0).count() == 0
 
 
 def test_stored_audit_has_one_instant(spark):

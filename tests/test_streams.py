@@ -66,12 +66,12 @@ def fresh_warehouse(spark):
 
 
 def test_weather_silver_rerun_is_idempotent(spark, sf001, fresh_warehouse):
-    first = weather.silver(spark, sf001).drop("ingested_at").checkpoint()
+    first = weather.silver(spark, sf001).drop("ingested_at")
     n = first.count()
     second = weather.silver(spark, sf001)
     assert second.count() == n
     job = Job(spark, weather.JOB, source=sf001)
-    stored = spark.read.parquet(job.path("silver"))
+    stored = weather.stored_silver(job, second)
     assert stored.count() == n
     assert _same(first, second.drop("ingested_at"))
 
@@ -129,3 +129,16 @@ def test_fetched_cycle_feeds_a_cycle_run(spark, sf001):
     else:
         with pytest.raises(dq.QualityGateError):
             weather.run_cycle(spark, fetched, 7, job)
+
+
+def test_streams_accept_folders_and_files_in_any_order(spark, sf001, tmp_path):
+    # The same messages as one file and as a folder of many, latest first.
+    messages = weather.raw_messages(spark, sf001)
+    messages.repartitionByRange(20, F.col("offset").desc()).write.parquet(str(tmp_path / "weather_messages.parquet"))
+    taxi.raw_trips(spark, sf001).repartition(3).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    for query in (weather_stream.stream_hourly_city_means, weather_stream.stream_city_means):
+        one, many = ({tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in query(spark, d).collect()}
+                     for d in (sf001, str(tmp_path)))
+        assert one == many
+    for query in (weather_stream.stream_readings, taxi_stream.stream_silver):
+        assert _same(query(spark, sf001).drop("ingested_at"), query(spark, str(tmp_path)).drop("ingested_at"))

@@ -30,20 +30,21 @@ def test_profile_is_one_pruned_scan_with_partial_aggregation(spark, sf001):
     assert nodes(plan, "HashAggregate") == 2
 
 
-def test_gold_reads_only_needed_silver_columns(spark, sf001):
-    _, silver = taxi._silver(spark, sf001)
-    plan = formatted(taxi.hourly_revenue_of(silver))
+def test_gold_reads_only_needed_columns(spark, sf001):
+    plan = formatted(taxi.hourly_revenue_of(taxi.silver(spark, sf001)))
     assert "ReadSchema: struct<total_amount:double,hour_of_day:int>" in plan
+    # Straight from the raw trips, a report also reads what the rules look at, and no more.
+    schema = next(x for x in formatted(taxi.hourly_revenue_of(taxi._silver(spark, sf001)[1])).splitlines() if x.startswith("ReadSchema"))
+    assert not any(c in schema for c in ("trip_id", "vendor_id", "rate_code", "mta_tax", "tip_amount"))
 
 
 def test_windy_filter_reaches_the_scan(spark, sf001):
-    _, rows = weather._silver_rows(spark, sf001)
-    plan = formatted(weather.windy_of(rows))
+    plan = formatted(weather.windy_of(weather.silver(spark, sf001)))
     assert "GreaterThan(wind_speed,5" in plan.replace(" ", "")
 
 
 def test_star_report_aggregates_before_broadcast_joins(spark, sf001):
-    _, silver = orders._silver(spark, sf001)
+    silver = orders.silver(spark, sf001)
     joined = orders.star_per_customer(silver, orders.customer_dimension(spark, sf001))
     plan = formatted(joined.groupBy("country_name").agg(F.sum("revenue")))
     assert nodes(plan, "BroadcastHashJoin") == 2
@@ -54,7 +55,7 @@ def test_star_report_aggregates_before_broadcast_joins(spark, sf001):
 
 def test_deduplication_combines_before_the_shuffle(spark, sf001):
     lines = orders.landed_lines(spark, sf001)
-    plan = formatted(orders.clean(orders.decode_lines(lines, F.current_timestamp()), lines))
+    plan = formatted(orders.clean(orders.decode_lines(lines, F.current_timestamp(), "landed_at")))
     assert "Window" not in plan
     assert "partial_min" in plan
 

@@ -5,7 +5,8 @@ character and never merge across that cut. The ids of a text are therefore the
 joined ids of its words, each taken with the space in front of it. Words
 repeat, so every Python worker remembers the ids of the words it has met and
 sends only new ones to the tokenizer. Texts with runs of white space go to the
-tokenizer whole, because there the cut depends on the neighbouring words.
+tokenizer whole, because there the cut depends on the neighbouring words. So do
+texts that spell one of its special tokens, which becomes that token's id.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -43,6 +44,8 @@ class WordEncoder:
         """The ids of one text as bytes; none for a null or empty text."""
         if not text:
             return b""
+        if any(name in text for name in self.special):
+            return self._encoded([text])[0]
         first, *words = text.split(" ")
         new = [w for w in words if w not in self.memory]
         if new:

@@ -22,7 +22,6 @@ def _path(name):
 
 def _ids(name, text):
     tokenizer = Tokenizer.from_file(_path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

@@ -20,10 +20,15 @@ from stratum.operators.dedupe import repeat_summary
 from stratum.operators.joins import flag_known_keys, missing_from_lookup
 from stratum.operators.topk import top_groups, top_rows
 from stratum.plans.jobs import Job, gated_layer, gated_rows, profile_and_audit
-from stratum.sources.readers import read_table
+from stratum.sources.readers import read_csv, read_table
 
 JOB = "taxi"
 GATE_THRESHOLD = 0.05
+CSV_SCHEMA = """
+    trip_id bigint, vendor_id int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp,
+    passenger_count int, trip_distance double, pickup_zone int, dropoff_zone int, rate_code int,
+    store_and_fwd_flag string, payment_type int, fare_amount double, extra double, mta_tax double,
+    tip_amount double, tolls_amount double, improvement_surcharge double, total_amount double"""
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
@@ -54,7 +59,7 @@ def extra_rules() -> list[dq.Rule]:
     return [
         dq.check("speed_over_120_mph", speed > 120),
         dq.check("tip_without_card", (F.col("tip_amount") > 0) & (F.col("payment_type") != 1)),
-        dq.check("flag_format", ~F.col("store_and_fwd_flag").rlike(r"\A[YN]\z")),
+        dq.matches("store_and_fwd_flag", r"\A[YN]\z", "flag_format"),
     ]
 
 
@@ -125,6 +130,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(Job(spark, JOB, source=data_dir), raw_trips(spark, data_dir))
 
 
+def csv_ingest(spark: SparkSession, csv_dir: str, source: str | None = None) -> DataFrame:
+    """Trip records of published CSV files plus ``ingested_at``; replaces the Bronze of ``source``."""
+    return ingest(Job(spark, JOB, source=source or csv_dir), read_csv(spark, csv_dir, CSV_SCHEMA))
+
+
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per trip rule over the Bronze rows; appended to the audit log."""
     job = Job(spark, JOB, source=data_dir)

@@ -13,10 +13,15 @@ from stratum.operators import quality as dq
 from stratum.operators.dedupe import first_per_key, repeat_summary
 from stratum.operators.topk import top_groups
 from stratum.plans.jobs import Job, gated_layer, gated_rows, profile_and_audit
-from stratum.sources.readers import read_table
+from stratum.sources.readers import read_csv, read_table
 
 JOB = "tracks"
 GATE_THRESHOLD = 0.05
+CSV_SCHEMA = """
+    _c0 bigint, artist_name string, track_name string, track_id string, popularity int, year int, genre string,
+    danceability double, energy double, key int, loudness double, mode int, speechiness double,
+    acousticness double, instrumentalness double, liveness double, valence double, tempo double,
+    duration_ms int, time_signature int"""
 LATEST_YEAR = 2024
 INDEX_COLUMNS = ("_c0", "Unnamed: 0")
 
@@ -100,6 +105,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(Job(spark, JOB, source=data_dir), raw_tracks(spark, data_dir))
 
 
+def csv_ingest(spark: SparkSession, csv_dir: str, source: str | None = None) -> DataFrame:
+    """Rows of the catalogue's CSV export plus ``ingested_at``; replaces the Bronze of ``source``."""
+    return ingest(Job(spark, JOB, source=source or csv_dir), read_csv(spark, csv_dir, CSV_SCHEMA))
+
+
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen row-rule audit rows and the track id uniqueness row."""
     job = Job(spark, JOB, source=data_dir)

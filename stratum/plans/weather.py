@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import jsoncols
@@ -274,6 +274,37 @@ def fetch_cycle(spark: SparkSession, cities: DataFrame, cycle_id: int, fetch: Ca
     return job.append_run(rows, "payloads").drop("run_id")
 
 
+def outages_of(responses: DataFrame) -> DataFrame:
+    """Longest runs of polled cycles in which a city has no response routed ``ok``.
+
+    Only the distinct cycle numbers, one per poll, are ordered as a whole. A
+    city's outages are the gaps between its answered cycles, with one mark
+    before the first polled cycle and one after the last.
+    """
+    in_time = Window.orderBy("cycle_id")
+    cycles = (responses.select("cycle_id").dropna().distinct()
+              .select("cycle_id", F.row_number().over(in_time).alias("place"),
+                      F.lag("cycle_id").over(in_time).alias("before"), F.lead("cycle_id").over(in_time).alias("after")))
+    ends = cycles.agg(F.count("*").cast("int").alias("n"), F.min("cycle_id").alias("first"), F.max("cycle_id").alias("last"))
+    answered = (responses.where(F.col("route") == "ok").select("requested_city", "cycle_id").distinct()
+                .join(cycles, "cycle_id").select("requested_city", "place", "before", "after"))
+    nothing = F.lit(None).cast("bigint")
+    marks = (responses.select("requested_city").distinct().join(F.broadcast(ends))  # one row
+             .select("requested_city", F.inline(F.array(
+                 F.struct(F.lit(0).alias("place"), nothing.alias("before"), F.col("first").alias("after")),
+                 F.struct((F.col("n") + 1).alias("place"), F.col("last").alias("before"), nothing.alias("after"))))))
+    following = Window.partitionBy("requested_city").orderBy("place")
+    gaps = answered.union(marks).select(
+        "requested_city", F.col("after").alias("first_cycle_id"), F.lead("before").over(following).alias("last_cycle_id"),
+        (F.lead("place").over(following) - F.col("place") - 1).cast("bigint").alias("missed_cycles"))
+    return gaps.where("missed_cycles > 0")
+
+
+def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of polling cycles in which a city delivered no usable response."""
+    return outages_of(routed(raw_payloads(spark, data_dir)))
+
+
 def city_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested city: responses naming another city, exactly and ignoring case.
 

@@ -5,8 +5,8 @@ Layers live under the ``taxi`` job root: ``bronze``, ``dq_profile``,
 ``quarantine``, the Gold tables and the daily ``audit_log``.
 
 Skew: a tenth of all trips start in one airport zone. Every per-zone report
-aggregates before it joins the 260-row zone lookup (broadcast after a size
-check), and partial aggregation combines the hot zone inside each task.
+aggregates before it joins the 260-row zone lookup, which Spark broadcasts by
+its size in bytes, and partial aggregation combines the hot zone inside each task.
 """
 
 from __future__ import annotations

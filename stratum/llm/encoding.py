@@ -1,10 +1,10 @@
 """Token ids of whole texts, with a memory of words already encoded.
 
-Byte-pair tokenizers cut a text in front of a space that follows a visible
+Byte-pair tokenizers cut a text in front of white space that follows a visible
 character and never merge across that cut. The ids of a text are therefore the
-joined ids of its words, each taken with the space in front of it. Words
-repeat, so every Python worker remembers the ids of the words it has met and
-sends only new ones to the tokenizer. Texts with runs of white space go to the
+joined ids of its words, each taken with the space or line break in front of
+it. Words repeat, so every Python worker remembers the ids of the words it has
+met and sends only new ones to the tokenizer. Texts with runs of spaces go to the
 tokenizer whole, because there the cut depends on the neighbouring words. So do
 texts that spell one of its special tokens, which becomes that token's id.
 """
@@ -12,11 +12,12 @@ texts that spell one of its special tokens, which becomes that token's id.
 from __future__ import annotations
 
 import os
+import struct
+from itertools import islice
 
-import numpy as np
-
-# Words remembered by one worker, about 100 MB; at this size it starts afresh.
-MEMORY_WORDS = 500_000
+# Words remembered by one worker, about 200 MB. When they are as many, the later
+# half goes: common words are met early.
+MEMORY_WORDS = 1_000_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -38,7 +39,11 @@ class WordEncoder:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+
+    def _learn(self, new: list[str]) -> None:
+        ids = self._encoded([w if w[0] == "\n" else " " + w for w in new])
+        self.memory.update(zip(new, ids))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as bytes; none for a null or empty text."""
@@ -46,18 +51,18 @@ class WordEncoder:
             return b""
         if any(name in text for name in self.special):
             return self._encoded([text])[0]
-        first, *words = text.split(" ")
-        new = [w for w in words if w not in self.memory]
+        first, *words = text.replace("\n", " \n").split(" ")
+        if not _stands_alone(first):
+            return self._encoded([text])[0]
+        new = list(set(words).difference(self.memory))
         if new:
-            new = list(set(new))
             if not all(map(_stands_alone, new)):
                 return self._encoded([text])[0]
             if len(self.memory) + len(new) > MEMORY_WORDS:
-                self.memory, new = {}, list(set(words))
-            self.memory.update(zip(new, self._encoded([" " + w for w in new])))
-        if first and not _stands_alone(first):
-            return self._encoded([text])[0]
-        return b"".join(self._encoded([first]) + [self.memory[w] for w in words])
+                self.memory = dict(islice(self.memory.items(), MEMORY_WORDS // 2))
+                new = list(set(words).difference(self.memory))
+            self._learn(new)
+        return self._encoded([first])[0] + b"".join(map(self.memory.__getitem__, words))
 
 
 def encoder(tokenizer_file: str) -> WordEncoder:

@@ -305,18 +305,21 @@ def run_date() -> Column:
     return F.coalesce(utc_date(PICKUP), utc_date(DROPOFF))
 
 
-def append_daily_audit(job: Job, bronze: DataFrame) -> DataFrame:
-    """Audit the trip rules once per run date and append the runs to the audit log."""
-    rules = trip_rules()
-    prof = dq.profile(bronze.withColumn("run_date", run_date()), rules, by=["run_date"])
-    audit = (dq.audit_rows(prof, rules, GATE_THRESHOLD, by=["run_date"], with_total=True)
+def daily_profile(bronze: DataFrame) -> DataFrame:
+    """Counts of the trip rules per run date."""
+    return dq.profile(bronze.withColumn("run_date", run_date()), trip_rules(), by=["run_date"])
+
+
+def append_daily_audit(job: Job, prof: DataFrame) -> DataFrame:
+    """Append one audit run per run date of a daily profile to the audit log."""
+    audit = (dq.audit_rows(prof, trip_rules(), GATE_THRESHOLD, by=["run_date"], with_total=True)
                .withColumn("checked_at", job.stamp()))
     return job.append_run(audit, "audit_log", partition_by=["run_date"])
 
 
 def daily_audit_of(job: Job, bronze: DataFrame) -> DataFrame:
     """The audit rows that this run added to the log."""
-    return append_daily_audit(job, bronze).select("run_date", "check_name", "total_rows", "bad_row_count",
+    return append_daily_audit(job, daily_profile(bronze)).select("run_date", "check_name", "total_rows", "bad_row_count",
                          "bad_row_pct", "status", "checked_at")
 
 
@@ -353,7 +356,7 @@ def dq_audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_after(job: Job, bronze: DataFrame) -> DataFrame:
     """Append the audit of ``bronze`` to the job's log and return the trend over all of it."""
-    added = append_daily_audit(job, bronze)
+    added = append_daily_audit(job, daily_profile(bronze))
     return audit_trend_of(job.spark.read.schema(added.schema).parquet(job.path("audit_log")))
 
 

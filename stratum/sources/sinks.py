@@ -54,9 +54,10 @@ def append_partitions(df: DataFrame, path: str, columns: Sequence[str],
 
     Existing folders are never rewritten, so earlier runs stay as they were.
     ``cluster_by`` groups rows of the same folder into few tasks first, which
-    keeps the file count near the folder count.
+    keeps the file count near the folder count. A large folder is split among
+    tasks by its size.
     """
-    out = df.repartition(*cluster_by) if cluster_by else df
+    out = df.hint("rebalance", *cluster_by) if cluster_by else df
     out.write.mode("append").partitionBy(*columns).parquet(path)
 
 

@@ -6,9 +6,11 @@ Matches never cross documents and are judged on the input.
 
 Suffix sorting finds the repeats, in blocks of bounded size that Spark spreads:
 
-1. Every string of ``length`` bytes has an anchor, its 16 bytes of smallest
-   hash. Equal strings have equal anchors. Neighbouring strings mostly share
-   theirs, and together make a segment of a document.
+1. Every string of ``length`` bytes has an anchor: its 16 bytes of smallest
+   hash, with about half a string of what stands before them or, where they
+   stand too early for that, behind them. Equal strings have equal anchors.
+   Neighbouring strings mostly share theirs, and together make a segment of a
+   document.
 2. Segments are counted by anchor and content. Anchors that occur once can't
    hold a repeat and are dropped. Of equal segments one goes on, with its count.
 3. Segments that share an anchor are sorted as one text by the two-stage suffix
@@ -52,6 +54,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def segments(data: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
     """(first string, number of strings, anchor hash) of the segments of one text."""
+    view, half = memoryview(data), (length - _ANCHOR) // 2
+
+    def digest(begin: int, end: int) -> int:
+        return xxhash.xxh3_64_intdigest(view[begin:end]) - 2**63
+
     for at in range(0, len(data) - length + 1, _CHUNK):
         hashes = np.frombuffer(data[at:at + _CHUNK + length - 1], np.uint8).astype(np.uint64) + np.uint64(1)
         for k in range(4):  # of 2, 4, 8 and 16 bytes
@@ -64,8 +71,14 @@ def segments(data: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]
         if span < reach:
             smallest = np.minimum(smallest[:span - reach], smallest[reach - span:])
         starts = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
-        anchors = hashes[(smallest[starts] & np.uint64(0x1FFFFF)).astype(np.int64)].view(np.int64)
-        yield from zip((starts + at).tolist(), np.diff(starts, append=len(smallest)).tolist(), anchors.tolist())
+        ends = np.append(starts[1:], len(smallest))
+        places = (smallest[starts] & np.uint64(0x1FFFFF)).astype(np.int64)
+        middles = np.clip(places - half + 1, starts, ends)  # strings before it hold what precedes the anchor
+        for begin, middle, end, place in (np.stack([starts, middles, ends, places], 1) + at).tolist():
+            if begin < middle:
+                yield begin, middle - begin, digest(place - half, place + _ANCHOR)
+            if middle < end:
+                yield middle, end - middle, digest(place, place + length - half)
 
 
 def _segmented(texts: DataFrame, length: int) -> DataFrame:

@@ -3,30 +3,32 @@
 Texts become templates: numbers, units after a number and names turn into typed
 placeholders, other words are lower-cased, punctuation goes. A name is a
 capitalised word that the benchmark never writes in lower case. Windows of
-template words are hashed and joined with those of the benchmark. For each
-document, item and shift between the two, the slots are then checked: every
-value in the item must stand for one value in the document, as it does when a
-question was merely given other numbers.
-
-A document contains an item if enough of its windows match at one shift. Items
-shorter than a window are one window of their own length. The benchmark is the
-stated query set: it is searched for in blocks of bounded size, and only a
-block's vocabulary travels to the tasks. Null and empty texts on either side
+template words that a document shares with an item show where it may lie.
+
+There the two are laid side by side at every shift that occurs nearby, so that
+added or missing words part a copy without hiding it. Every value in the item
+must stand for one value in the document, as it does when a question was merely
+given other numbers; windows that break this don't count. A document contains
+an item if it has enough of the item's windows in one such place.
+
+Items shorter than a window are one window of their own length. The benchmark is
+the stated query set: it is searched for in blocks of bounded size, which travel
+to the tasks; documents stay where they are. Null and empty texts on either side
 match nothing; repeated rows and ids are reported once; null ids are kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import run_folder, stored
-
 WINDOW_WORDS = 6
 COVERAGE = 0.5
 BLOCK_CHARS = 20_000_000  # benchmark text searched for at a time
@@ -45,87 +47,169 @@ def _multipliers(size: int) -> np.ndarray:
     return np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(size)], np.uint64)
 
 
-class Vocabulary:
-    """Codes of the words that a block of the benchmark writes in lower case."""
-
-    def __init__(self, texts: list[str]):
-        words = sorted({w for t in texts for w in _TOKEN.findall(t) if w[0].islower()})
-        self.codes = {w: i + _FIRST_WORD for i, w in enumerate(words)}
-
-    def template(self, text: str) -> tuple[list[str], np.ndarray]:
-        """The words of a text and their template codes."""
-        words, codes = _TOKEN.findall(text), []
-        for word in words:
-            code = self.codes.get(word, 0)
-            if code and codes and codes[-1] == _NUMBER and word in UNITS:
-                code = _UNIT
-            elif not code:
-                if word[0].isdigit():
-                    code = _NUMBER
-                elif codes and codes[-1] == _NUMBER and word.lower() in UNITS:
-                    code = _UNIT
-                elif word[0].isupper():
-                    code = self.codes.get(word.lower(), _NAME)
-            codes.append(code)
-        return words, np.array(codes, np.uint64)
-
-    def windows(self, text: str | None, sizes: set[int]) -> Iterator[tuple[int, int, list[str]]]:
-        """(position, hash, slot values) of all windows of known words, half of them no slots at least."""
-        words, codes = self.template(text or "")
-        gaps = np.concatenate([[0], np.cumsum(codes == 0)])
-        slots = np.concatenate([[0], np.cumsum((codes > 0) & (codes < _FIRST_WORD))])
-        for size in sizes:
-            if size <= len(words):
-                good = np.flatnonzero((gaps[size:] == gaps[:-size]) & (2 * (slots[size:] - slots[:-size]) <= size))
-                mixed = (codes[good[:, None] + np.arange(size)] * _multipliers(size)).sum(axis=1, dtype=np.uint64)
-                for at, value in zip(good.tolist(), (mixed + np.uint64(size)).view(np.int64).tolist()):
-                    yield at, value, [words[i].lower() for i in range(at, at + size) if codes[i] < _FIRST_WORD]
-
-
-def _windowed(rows: DataFrame, key: str, vocabulary: Vocabulary, sizes: set[int] | None) -> DataFrame:
-    """The windows of all texts; without sizes, each text has its own, at most WINDOW_WORDS."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for owner, text in zip(batch.column(key).to_pylist(), batch.column("text")):
-                text = text.as_py()
-                own = sizes or {min(WINDOW_WORDS, len(_TOKEN.findall(text or "")) or WINDOW_WORDS)}
-                found += [(owner, *w) for w in vocabulary.windows(text, own)]
-            columns = list(zip(*found)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.string())))],
-                [key, "position", "window", "slots"])
-
-    return rows.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, f"{key} long, position int, window long, slots array<string>")
+def _runs(same: np.ndarray, size: int) -> np.ndarray:
+    """For every window, whether all of its words are true."""
+    total = np.concatenate([[0], np.cumsum(same)])
+    return total[size:] - total[:-size] == size
+
+
+def _inside(windows: np.ndarray, size: int) -> np.ndarray:
+    """For every word, whether it lies in one of the given windows."""
+    return np.convolve(windows, np.ones(size, int)) > 0
+
+
+@dataclass
+class Item:
+    """A benchmark item: its words, their template codes and which windows count."""
+
+    item_id: int | None
+    words: list[str]
+    codes: np.ndarray
+    size: int
+    counted: np.ndarray
+    keys: np.ndarray | None = None  # places of the counted windows in the index
+
+    def agreeing(self, words: list[str], codes: np.ndarray, shift: int, values: dict[str, str]) -> np.ndarray:
+        """The windows that a document has at one shift, under the slot values known so far; adds new ones."""
+        first, last = max(0, -shift), min(len(self.codes), len(codes) - shift)
+        same = np.zeros(len(self.codes), bool)
+        same[first:last] = self.codes[first:last] == codes[first + shift:last + shift]
+
+        def slots() -> list[tuple[int, tuple[str, str]]]:
+            used = _inside(_runs(same, self.size) & self.counted, self.size) & (self.codes < _FIRST_WORD)
+            return [(i, (self.words[i], words[i + shift].lower())) for i in np.flatnonzero(used).tolist()]
+
+        met, chosen = slots(), dict(values)
+        for (mine, other), _ in Counter(pair for _, pair in met).most_common():
+            chosen.setdefault(mine, other)
+        same[[i for i, (mine, other) in met if chosen[mine] != other]] = False
+        values.update(pair for _, pair in slots())
+        return _runs(same, self.size) & self.counted
+
+    def most_together(self, words: list[str], codes: np.ndarray, votes: np.ndarray, reachable: int) -> int:
+        """Most windows found in one place; ``votes`` has the shared windows of each shift from -len(item) on."""
+        length, best = len(self.codes), 0
+        waiting = votes > 0
+        for anchor in np.argsort(-votes, kind="stable")[:np.count_nonzero(waiting)].tolist():
+            if best >= reachable:
+                break
+            if waiting[anchor]:
+                start = max(0, anchor - length + 1)
+                near = start + np.flatnonzero(votes[start:anchor + length])
+                near = near[np.lexsort((near, -votes[near], near != anchor))]
+                values: dict[str, str] = {}
+                covered = np.zeros(len(self.counted), bool)
+                for place in near.tolist():
+                    found = self.agreeing(words, codes, place - length, values)
+                    covered |= found
+                    if place == anchor or np.count_nonzero(found) >= votes[place]:
+                        waiting[place] = False  # all it has is counted here
+                best = max(best, np.count_nonzero(covered))
+        return best
+
+
+class Block:
+    """Items that are searched for together, with an index of their windows."""
+
+    def __init__(self, texts: list[tuple[int | None, str]]):
+        split = [(item_id, words) for item_id, text in texts if (words := _TOKEN.findall(text))]
+        plain = sorted({w for _, words in split for w in words if w[0].islower()})
+        self.codes = {w: i + _FIRST_WORD for i, w in enumerate(plain)}
+        self.items, hashes = [], [np.zeros(0, np.int64)]
+        for item_id, words in split:
+            codes, size = self.template(words), min(WINDOW_WORDS, len(words))
+            counted, values = self.windows(codes, size)
+            self.items.append(Item(item_id, [w.lower() for w in words], codes, size, counted))
+            hashes.append(values[counted])
+        self.sizes = sorted({item.size for item in self.items})
+        self.hashes, keys = np.unique(np.concatenate(hashes), return_inverse=True)
+        ends = np.cumsum([len(h) for h in hashes])
+        for item, start, end in zip(self.items, ends, ends[1:]):
+            item.keys = keys[start:end]
+        self.owners = np.repeat(np.arange(len(self.items)), np.diff(ends))[np.argsort(keys, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=len(self.hashes)))])
+
+    def template(self, words: list[str]) -> np.ndarray:
+        """Template codes of the words of a text."""
+        known = self.codes.get
+
+        def other(word: str) -> int:
+            if word[0].isdecimal():
+                return _NUMBER
+            return known(word.lower(), _NAME) if word[0].isupper() else 0
+
+        codes = np.array([known(w) or other(w) for w in words], np.int64)
+        for i in (np.flatnonzero(codes[:-1] == _NUMBER) + 1).tolist():
+            if words[i].lower() in UNITS:
+                codes[i] = _UNIT
+        return codes
+
+    def windows(self, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of all windows: whether they have known words only, half of them no slots at least; and their hashes."""
+        count = max(0, len(codes) - size + 1)
+        mixed, slots, known = np.full(count, size, np.uint64), np.zeros(count, int), np.ones(count, bool)
+        for k, factor in enumerate(_multipliers(size)):
+            part = codes[k:k + count]
+            mixed += part.astype(np.uint64) * factor
+            slots += part < _FIRST_WORD
+            known &= part > 0
+        return known & (2 * slots <= size), mixed.view(np.int64)
+
+    def contained(self, text: str | None, coverage: float) -> Iterator[tuple[int | None, float]]:
+        """(item_id, coverage) of the items that a text contains."""
+        words = _TOKEN.findall(text or "")
+        if not words or not len(self.hashes):
+            return
+        codes, keys, places = self.template(words), [], []
+        for size in self.sizes:
+            usable, values = self.windows(codes, size)
+            at = np.flatnonzero(usable)
+            key = np.minimum(np.searchsorted(self.hashes, values[at]), len(self.hashes) - 1)
+            hit = self.hashes[key] == values[at]
+            keys.append(key[hit])
+            places.append(at[hit])
+        keys, places = np.concatenate(keys), np.concatenate(places)
+        if not len(keys):
+            return
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order]
+        owners = np.concatenate([self.owners[self.starts[k]:self.starts[k + 1]] for k in np.unique(keys).tolist()])
+        for owner, shared in zip(*(a.tolist() for a in np.unique(owners, return_counts=True))):
+            item = self.items[owner]
+            total = np.count_nonzero(item.counted)
+            if shared / total < coverage:
+                continue
+            votes = np.zeros(len(words) + len(item.codes) + 1, np.int64)
+            first, last = np.searchsorted(keys, item.keys), np.searchsorted(keys, item.keys, "right")
+            for at, a, b in zip(np.flatnonzero(item.counted).tolist(), first.tolist(), last.tolist()):
+                votes[places[a:b] - at + len(item.codes)] += 1
+            share = item.most_together(words, codes, votes, shared) / total
+            if share >= coverage:
+                yield item.item_id, share
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage) for every benchmark item (item_id, text) that a document contains."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "decontamination")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, found = chars // BLOCK_CHARS + 1, None
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     for k in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        texts = [r.text for r in block.select("text").collect()]
-        sizes = {min(WINDOW_WORDS, len(_TOKEN.findall(t))) for t in texts} - {0}
-        vocabulary = Vocabulary(texts)
-        wanted = stored(_windowed(block, "item_id", vocabulary, None), folder, f"items-{k}").alias("i")
-        matches = _windowed(docs, "doc_id", vocabulary, sizes or {WINDOW_WORDS}).alias("d").join(
-            wanted, F.col("d.window") == F.col("i.window"))
-        pairs = F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("document"))
-        aligned = (matches.groupBy("doc_id", "item_id", (F.col("d.position") - F.col("i.position")).alias("shift"))
-                   .agg(F.count_distinct("i.position").alias("n"),
-                        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-        steady = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-        totals = wanted.groupBy("item_id").agg(F.count_distinct("position").alias("windows"))
-        part = (aligned.where(steady).groupBy("doc_id", "item_id").agg(F.max("n").alias("n")).join(totals, "item_id")
-                .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("coverage"))
-                .where(F.col("coverage") >= coverage))
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
+        part = texts.mapInArrow(_search(Block([tuple(r) for r in rows]), coverage), "doc_id long, item_id long, coverage double")
         found = part if found is None else found.union(part)
-    return found
+    return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
+
+
+def _search(block: Block, coverage: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(doc_id, *item) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                     for item in block.contained(text.as_py(), coverage)]
+            columns = list(zip(*found)) or [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                                             ["doc_id", "item_id", "coverage"])
+    return run
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

@@ -141,6 +141,28 @@ def test_items_are_found_with_other_numbers_and_names(spark, odd):
     assert decontamination.contained_items(docs, benchmark.limit(0)).count() == 0
 
 
+def _contained(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.coverage for r in decontamination.contained_items(_frame(spark, texts), benchmark).collect()}
+
+
+def test_items_are_found_with_added_and_missing_words(spark):
+    words = _prose(6, 30).split()
+    added = " ".join(words[:10] + ["xx"] + words[10:20] + ["yy"] + words[20:])
+    missing = " ".join(words[:15] + words[16:])
+    trip = "a boat leaves Paris at noon and the crew has to count all the boxes before they reach the shore"
+    apart = " ".join(words[:10]) + _prose(7, 300) + " ".join(words[20:])
+    found = _contained(spark, [" ".join(words), trip], [added, missing, trip.replace("Paris", "New York"), apart])
+    assert set(found) == {(0, 0), (1, 0), (2, 1)}
+    assert found[0, 0] == 15 / 25
+
+
+def test_copies_with_other_values_are_told_apart(spark):
+    item = "if Anna has 3 red apples and Otto takes 2 of them how many apples does Anna have when Otto leaves"
+    other = item.replace("Anna", "Maria").replace("Otto", "Hugo").replace("3", "8")
+    assert _contained(spark, [item], [other + " " + item, item + ". " + other]) == {(0, 0): 1, (1, 0): 1}
+
+
 def test_empty_tables(spark):
     none = _frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")

@@ -2,8 +2,10 @@
 
 Texts become templates: numbers, units after a number and names turn into typed
 placeholders, other words are lower-cased, punctuation goes. A name is a
-capitalised word that the benchmark never writes in lower case. Windows of
-template words that a document shares with an item show where it may lie.
+capitalised word that the benchmark never writes in lower case; documents may
+write it so. Words of scripts without case are words like others, and scripts
+without spaces are taken by the character. Windows of template words that a
+document shares with an item show where it may lie.
 
 There the two are laid side by side at every shift that occurs nearby, so that
 added or missing words part a copy without hiding it. Every value in the item
@@ -20,6 +22,7 @@ match nothing; repeated rows and ids are reported once; null ids are kept.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,7 +41,11 @@ UNITS = ("km", "m", "cm", "mm", "mi", "ft", "kg", "g", "mg", "lb", "oz", "l", "m
          "kmh", "mph", "percent", "dollars", "euros", "pounds", "hours", "minutes", "seconds", "days", "weeks",
          "months", "years", "metres", "meters", "kilometres", "kilometers", "miles", "grams", "kilograms", "litres",
          "liters")
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+")
+# Vowel signs and accents that are characters of their own belong to the letter before.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|[^\W\d_{_UNSPACED}]+(?:[{_MARKS}]+[^\W\d_{_UNSPACED}]*)*|[^\W\d_][{_MARKS}]*")
 _NUMBER, _UNIT, _NAME = 1, 2, 3  # codes of the placeholders; 0 is a word the benchmark lacks
 _FIRST_WORD = 4
 
@@ -113,8 +120,9 @@ class Block:
 
     def __init__(self, texts: list[tuple[int | None, str]]):
         split = [(item_id, words) for item_id, text in texts if (words := _TOKEN.findall(text))]
-        plain = sorted({w for _, words in split for w in words if w[0].islower()})
-        self.codes = {w: i + _FIRST_WORD for i, w in enumerate(plain)}
+        written = {w for _, words in split for w in words if not w[0].isdecimal()}
+        plain = sorted({w.lower() for w in written if not w[0].isupper()})
+        self.codes = {w.lower(): _NAME for w in written} | {w: i + _FIRST_WORD for i, w in enumerate(plain)}
         self.items, hashes = [], [np.zeros(0, np.int64)]
         for item_id, words in split:
             codes, size = self.template(words), min(WINDOW_WORDS, len(words))
@@ -136,7 +144,7 @@ class Block:
         def other(word: str) -> int:
             if word[0].isdecimal():
                 return _NUMBER
-            return known(word.lower(), _NAME) if word[0].isupper() else 0
+            return known(word.lower(), _NAME if word[0].isupper() else 0)
 
         codes = np.array([known(w) or other(w) for w in words], np.int64)
         for i in (np.flatnonzero(codes[:-1] == _NUMBER) + 1).tolist():

@@ -163,6 +163,22 @@ def test_copies_with_other_values_are_told_apart(spark):
     assert _contained(spark, [item], [other + " " + item, item + ". " + other]) == {(0, 0): 1, (1, 0): 1}
 
 
+@pytest.mark.parametrize("item, gap", [
+    ("请问在下面列出的城市当中哪一个是这个国家的首都", ""),
+    ("ما هي عاصمة هذا البلد الكبير في شمال القارة", " "),
+    ("इस बड़े देश की राजधानी का नाम क्या है और वह कहाँ है", " "),
+    ("เมืองหลวงของประเทศนี้ชื่ออะไร", ""),
+])
+def test_items_in_scripts_without_case(spark, item, gap):
+    inside = item[:4] + gap + item + gap + item[:4]
+    assert _contained(spark, [item], [inside, _prose(1), item[:5]]) == {(0, 0): 1}
+
+
+def test_items_are_found_in_lower_and_upper_case(spark):
+    item = "Why did Queen Victoria visit the old iPhone shop of Dublin before Prince Albert came home"
+    assert _contained(spark, [item], [item.lower(), item.upper(), _prose(1)]) == {(0, 0): 1, (1, 0): 1}
+
+
 def test_empty_tables(spark):
     none = _frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")

@@ -10,8 +10,10 @@ document shares with an item show where it may lie.
 There the two are laid side by side at every shift that occurs nearby, so that
 added or missing words part a copy without hiding it. Every value in the item
 must stand for one value in the document, as it does when a question was merely
-given other numbers; windows that break this don't count. A document contains
-an item if it has enough of the item's windows in one such place.
+given other numbers; windows that break this don't count. Windows made mostly of
+placeholders say little as templates and match only with their own values. A
+document contains an item if one such place has enough of the item's windows, or
+enough of those that match as templates.
 
 Items shorter than a window are one window of their own length. The benchmark is
 the stated query set: it is searched for in blocks of bounded size, which travel
@@ -67,23 +69,33 @@ def _inside(windows: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Item:
-    """A benchmark item: its words, their template codes and which windows count."""
+    """A benchmark item: its words, their template codes and which windows match as templates."""
 
     item_id: int | None
     words: list[str]
     codes: np.ndarray
     size: int
-    counted: np.ndarray
-    keys: np.ndarray | None = None  # places of the counted windows in the index
+    loose: np.ndarray
+    keys: np.ndarray | None = None  # places of the windows in the index
+
+    def share(self, found: np.ndarray) -> float:
+        """Share of the windows that are found, or of those that match as templates if that is more."""
+        return float(max(found.mean(), found[self.loose].mean() if self.loose.any() else 0))
 
     def agreeing(self, words: list[str], codes: np.ndarray, shift: int, values: dict[str, str]) -> np.ndarray:
         """The windows that a document has at one shift, under the slot values known so far; adds new ones."""
         first, last = max(0, -shift), min(len(self.codes), len(codes) - shift)
         same = np.zeros(len(self.codes), bool)
         same[first:last] = self.codes[first:last] == codes[first + shift:last + shift]
+        literal = same.copy()
+        for i in np.flatnonzero(same & (self.codes < _FIRST_WORD)).tolist():
+            literal[i] = self.words[i] == words[i + shift].lower()
+
+        def found() -> np.ndarray:
+            return _runs(same, self.size) & self.loose | _runs(same & literal, self.size)
 
         def slots() -> list[tuple[int, tuple[str, str]]]:
-            used = _inside(_runs(same, self.size) & self.counted, self.size) & (self.codes < _FIRST_WORD)
+            used = _inside(found(), self.size) & (self.codes < _FIRST_WORD)
             return [(i, (self.words[i], words[i + shift].lower())) for i in np.flatnonzero(used).tolist()]
 
         met, chosen = slots(), dict(values)
@@ -91,11 +103,11 @@ class Item:
             chosen.setdefault(mine, other)
         same[[i for i, (mine, other) in met if chosen[mine] != other]] = False
         values.update(pair for _, pair in slots())
-        return _runs(same, self.size) & self.counted
+        return found()
 
-    def most_together(self, words: list[str], codes: np.ndarray, votes: np.ndarray, reachable: int) -> int:
-        """Most windows found in one place; ``votes`` has the shared windows of each shift from -len(item) on."""
-        length, best = len(self.codes), 0
+    def most_together(self, words: list[str], codes: np.ndarray, votes: np.ndarray, reachable: float) -> float:
+        """Largest share found in one place; ``votes`` has the shared windows of each shift from -len(item) on."""
+        length, best = len(self.codes), 0.0
         waiting = votes > 0
         for anchor in np.argsort(-votes, kind="stable")[:np.count_nonzero(waiting)].tolist():
             if best >= reachable:
@@ -105,13 +117,13 @@ class Item:
                 near = start + np.flatnonzero(votes[start:anchor + length])
                 near = near[np.lexsort((near, -votes[near], near != anchor))]
                 values: dict[str, str] = {}
-                covered = np.zeros(len(self.counted), bool)
+                covered = np.zeros(len(self.loose), bool)
                 for place in near.tolist():
                     found = self.agreeing(words, codes, place - length, values)
                     covered |= found
                     if place == anchor or np.count_nonzero(found) >= votes[place]:
                         waiting[place] = False  # all it has is counted here
-                best = max(best, np.count_nonzero(covered))
+                best = max(best, self.share(covered))
         return best
 
 
@@ -123,12 +135,14 @@ class Block:
         written = {w for _, words in split for w in words if not w[0].isdecimal()}
         plain = sorted({w.lower() for w in written if not w[0].isupper()})
         self.codes = {w.lower(): _NAME for w in written} | {w: i + _FIRST_WORD for i, w in enumerate(plain)}
+        every = sorted({w.lower() for _, words in split for w in words})
+        self.values = {w: i + _FIRST_WORD + len(plain) for i, w in enumerate(every)}
         self.items, hashes = [], [np.zeros(0, np.int64)]
         for item_id, words in split:
             codes, size = self.template(words), min(WINDOW_WORDS, len(words))
-            counted, values = self.windows(codes, size)
-            self.items.append(Item(item_id, [w.lower() for w in words], codes, size, counted))
-            hashes.append(values[counted])
+            _, loose, values = self.windows(words, codes, size)
+            self.items.append(Item(item_id, [w.lower() for w in words], codes, size, loose))
+            hashes.append(values)
         self.sizes = sorted({item.size for item in self.items})
         self.hashes, keys = np.unique(np.concatenate(hashes), return_inverse=True)
         ends = np.cumsum([len(h) for h in hashes])
@@ -152,8 +166,11 @@ class Block:
                 codes[i] = _UNIT
         return codes
 
-    def windows(self, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of all windows: whether they have known words only, half of them no slots at least; and their hashes."""
+    def windows(self, words: list[str], codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all windows: whether all words are known, whether half of them are no slots at least, and the hash.
+
+        Windows with more slots are hashed with the values in them.
+        """
         count = max(0, len(codes) - size + 1)
         mixed, slots, known = np.full(count, size, np.uint64), np.zeros(count, int), np.ones(count, bool)
         for k, factor in enumerate(_multipliers(size)):
@@ -161,7 +178,16 @@ class Block:
             mixed += part.astype(np.uint64) * factor
             slots += part < _FIRST_WORD
             known &= part > 0
-        return known & (2 * slots <= size), mixed.view(np.int64)
+        loose = 2 * slots <= size
+        if (literal := known & ~loose).any():
+            exact = codes.copy()
+            for i in np.flatnonzero(_inside(literal, size) & (codes < _FIRST_WORD)).tolist():
+                exact[i] = self.values.get(words[i].lower(), 0)
+            at = np.flatnonzero(literal)
+            parts = exact[at[:, None] + np.arange(size)]
+            mixed[at] = (parts.astype(np.uint64) * _multipliers(size)).sum(axis=1, dtype=np.uint64) + np.uint64(size)
+            known[at] = (parts > 0).all(axis=1)
+        return known, loose, mixed.view(np.int64)
 
     def contained(self, text: str | None, coverage: float) -> Iterator[tuple[int | None, float]]:
         """(item_id, coverage) of the items that a text contains."""
@@ -170,8 +196,8 @@ class Block:
             return
         codes, keys, places = self.template(words), [], []
         for size in self.sizes:
-            usable, values = self.windows(codes, size)
-            at = np.flatnonzero(usable)
+            known, _, values = self.windows(words, codes, size)
+            at = np.flatnonzero(known)
             key = np.minimum(np.searchsorted(self.hashes, values[at]), len(self.hashes) - 1)
             hit = self.hashes[key] == values[at]
             keys.append(key[hit])
@@ -184,14 +210,13 @@ class Block:
         owners = np.concatenate([self.owners[self.starts[k]:self.starts[k + 1]] for k in np.unique(keys).tolist()])
         for owner, shared in zip(*(a.tolist() for a in np.unique(owners, return_counts=True))):
             item = self.items[owner]
-            total = np.count_nonzero(item.counted)
-            if shared / total < coverage:
+            if shared / (np.count_nonzero(item.loose) or len(item.loose)) < coverage:
                 continue
             votes = np.zeros(len(words) + len(item.codes) + 1, np.int64)
             first, last = np.searchsorted(keys, item.keys), np.searchsorted(keys, item.keys, "right")
-            for at, a, b in zip(np.flatnonzero(item.counted).tolist(), first.tolist(), last.tolist()):
+            for at, (a, b) in enumerate(zip(first.tolist(), last.tolist())):
                 votes[places[a:b] - at + len(item.codes)] += 1
-            share = item.most_together(words, codes, votes, shared) / total
+            share = item.most_together(words, codes, votes, item.share(last > first))
             if share >= coverage:
                 yield item.item_id, share
 

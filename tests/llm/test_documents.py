@@ -179,6 +179,16 @@ def test_items_are_found_in_lower_and_upper_case(spark):
     assert _contained(spark, [item], [item.lower(), item.upper(), _prose(1)]) == {(0, 0): 1, (1, 0): 1}
 
 
+def test_items_of_numbers_and_names(spark):
+    # Made-up people.
+    people = "Anna Berg, Otto Lind, Maria Falk, Hugo Dahl, Clara Holm and Erik Strand"
+    others = "Anna Berg, Otto Lind, Maria Falk, Jonas Ek, Sara Moe and Nils Bo"
+    sums = "Add up the numbers in this list of prices: 4 8 15 16 23 42 77 81 90 12 11"
+    texts = ["what is 48 * 17 + 3? " + _prose(1), "What is 12 * 13 + 4?", "present: " + people + ". " + _prose(2), others.replace("Maria", "Ida"),
+             sums.replace("4 8", "5 9")]
+    assert set(_contained(spark, ["What is 48 * 17 + 3?", people, sums], texts)) == {(0, 0), (2, 1), (4, 2)}
+
+
 def test_empty_tables(spark):
     none = _frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")

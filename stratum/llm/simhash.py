@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -107,8 +108,8 @@ def near_links(distinct: DataFrame, folder: str) -> DataFrame:
             .union(met.where(F.size("all") > 1).select("a", F.explode("all").alias("b")).where("a != b")))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, fingerprint and component_id (the smallest doc_id linked) of every document."""
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, fingerprint, component_id and root (a fingerprint that only this component has) of every document."""
     folder = run_folder(docs.sparkSession, "simhash")
     prints = stored(fingerprints(docs, shingle_words), folder, "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), folder, "distinct")
@@ -116,18 +117,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     labelled = (distinct.join(roots, "fingerprint", "left")
                 .withColumn("root", F.coalesce("root", "fingerprint")))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = labelled.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id, fingerprint and component_id (the smallest doc_id linked) of every document."""
+    return _grouped(docs, shingle_words).drop("root")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without near-duplicates: one row of each component stays.
 
-    That is the row named by the component. Of repeated rows with its id one
-    stays. Documents without an id can't be told apart and all stay.
+    That is the row named by the component. Rows are told apart by id and
+    fingerprint, so different texts under one id are judged each by itself.
+    Documents without an id can't be told apart and all stay.
     """
-    found = near_duplicates(docs, shingle_words).where("doc_id is not null")
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    known = docs.join(dropped, "doc_id", "left_anti")
-    copies = known.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return copies.unionByName(known.where("doc_id is null"))
+    def of_texts(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+
+    first = (_grouped(docs, shingle_words).where("doc_id is not null").groupBy("root")
+             .agg(F.min(F.struct("doc_id", "fingerprint")).alias("row"))
+             .select("row.doc_id", F.col("row.fingerprint").alias("__fingerprint")))
+    known = docs.where("doc_id is not null").withColumn("__fingerprint", F.pandas_udf(of_texts, "long")(F.col("text").cast("string")))
+    kept = known.join(first, ["doc_id", "__fingerprint"], "left_semi").dropDuplicates(["doc_id", "__fingerprint"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))

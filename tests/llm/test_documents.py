@@ -69,6 +69,12 @@ def test_one_of_each_group_stays(odd):
     assert sum(r.doc_id is None for r in kept) == 2
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, _prose(1)), (1, _prose(2)), (0, _prose(1)), (3, _prose(3)), (3, _prose(4)), (3, _prose(4))]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(0, _prose(1)), (1, _prose(2)), (3, _prose(3)), (3, _prose(4))])
+
+
 # --- repeated passages ---
 
 @pytest.mark.parametrize("crowded", [1 << 21, 0])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, packing, quality, simhash, token_store, toxicity
+from stratum.llm import decontamination, language, packing, quality, quality_rules, simhash, token_store, toxicity
 from stratum.llm import repeated_passages as repeats
 from stratum.llm.tables import run_folder
 from stratum.session import data_path
@@ -55,6 +55,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the weighed quality rules keep it.
+
+    Texts under 50 words, or of which more than half the words repeat, fail
+    whatever the rules say.
+    """
+    judged = quality_rules.judged(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *quality_rules.MEASURES[:5], failed.alias("base_failed"),
+                         (~failed & (F.col("good_probability") >= 0.5)).alias("kept"), "good_probability")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, packing, quality, quality_rules, simhash, token_store, toxicity
+from stratum.llm import collocations as phrases
+from stratum.llm import decontamination, language, packing, quality, quality_rules, simhash, token_links, token_store, toxicity
 from stratum.llm import repeated_passages as repeats
 from stratum.llm.tables import run_folder
 from stratum.session import data_path
@@ -106,3 +107,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"]).alias("n_removed"),
         F.size(removed).cast("long").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its tokens by two tokenizers are linked and how well the links hold in the corpus."""
+    documents, _ = token_links.token_links(
+        _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

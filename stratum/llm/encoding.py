@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterable
 from itertools import islice
 
-# Words remembered by one worker, about 200 MB. When they are as many, the later
-# half goes: common words are met early.
-MEMORY_WORDS = 1_000_000
+# What one worker remembers at most. When the memory is full, the later half of
+# the words goes: common words are met early. Texts with words that are too long
+# to be worth remembering go to the tokenizer whole.
+MEMORY_BYTES = 100_000_000
+WORD_CHARS = 100
+_ENTRY_BYTES = 200  # of a remembered word, beside its characters and ids
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -36,6 +40,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory: dict[str, bytes] = {}
+        self.memory_bytes = 0
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -44,6 +49,15 @@ class WordEncoder:
     def _learn(self, new: list[str]) -> None:
         ids = self._encoded([w if w[0] == "\n" else " " + w for w in new])
         self.memory.update(zip(new, ids))
+        self.memory_bytes += self._size(zip(new, ids))
+
+    @staticmethod
+    def _size(entries: Iterable[tuple[str, bytes]]) -> int:
+        return sum(_ENTRY_BYTES + 4 * len(word) + len(ids) for word, ids in entries)
+
+    def _forget(self) -> None:
+        self.memory = dict(islice(self.memory.items(), len(self.memory) // 2))
+        self.memory_bytes = self._size(self.memory.items())
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as bytes; none for a null or empty text."""
@@ -56,10 +70,10 @@ class WordEncoder:
             return self._encoded([text])[0]
         new = list(set(words).difference(self.memory))
         if new:
-            if not all(map(_stands_alone, new)):
+            if not all(map(_stands_alone, new)) or max(map(len, new)) > WORD_CHARS:
                 return self._encoded([text])[0]
-            if len(self.memory) + len(new) > MEMORY_WORDS:
-                self.memory = dict(islice(self.memory.items(), MEMORY_WORDS // 2))
+            if self.memory_bytes > MEMORY_BYTES:
+                self._forget()
                 new = list(set(words).difference(self.memory))
             self._learn(new)
         return self._encoded([first])[0] + b"".join(map(self.memory.__getitem__, words))

@@ -40,7 +40,7 @@ from stratum.llm.tables import run_folder, stored
 
 LENGTH = 400
 _ANCHOR = 16
-_CHUNK = 1 << 20  # strings of one document whose anchors are searched at a time
+_CHUNK = 1 << 18  # strings of one document whose anchors are searched at a time
 BLOCK_BYTES = 1 << 20  # segments are sorted together up to this size
 CROWDED_BYTES = 1 << 21  # an anchor with more bytes of different segments is counted by digests
 

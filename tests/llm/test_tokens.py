@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratum.llm import packing, token_store
+from stratum.llm import encoding, packing, token_store
 from stratum.llm.encoding import encoder
 from stratum.llm.tables import run_folder
 
@@ -85,3 +85,12 @@ def test_empty_tables(spark, docs):
     folder = run_folder(spark, "test-tokens")
     token_store.write_store(none, folder, _path(BYTES), end_id=0)
     assert token_store.read_store(spark, folder).count() == 0
+
+
+def test_remembered_words_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(encoding, "MEMORY_BYTES", 100_000)
+    words = encoding.WordEncoder(_path(BYTES))
+    for i in range(60):
+        text = " ".join(f"made{i}up{k}" for k in range(50)) + " " + "漢" * (i * 5)
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(BYTES, text)
+        assert words.memory_bytes < 130_000 and all(len(w) <= encoding.WORD_CHARS for w in words.memory)

@@ -9,10 +9,13 @@ counted in the text. All shorter counts follow from them:
 * chains of frequent edges without a branch are compacted into paths, the fixed
   expressions of the corpus. Each phrase of four words names its path.
 
-Words too rare for any phrase end a piece: every part of a frequent phrase is
-frequent. They are found by a first count and marked in a bit map of fixed size
-that every worker gets. A rare word that shares its bit with a frequent one is
-counted on and dropped later, so results are exact whatever the vocabulary.
+Most phrases of a text are too rare to matter. A first pass over the texts adds
+up occurrences in a sketch: slots of fixed number, each shared by many phrases. A
+phrase whose slot stays below the limit is rare for certain. The second pass
+counts a phrase only as far as its beginnings may be frequent, and text ends
+there for the graph. Rare phrases that share a full slot are counted on and
+dropped later, so results are exact whatever the size of the corpus. The larger
+it is for the number of slots, the more rare phrases are counted.
 
 Pieces end at line breaks and at ``.,;:!?``; words are parted by spaces and tabs;
 A to Z are lower-cased. Null texts count as empty, a null language is ``und``.
@@ -22,10 +25,10 @@ Ids aren't used: repeated rows count each time. An empty table gives no rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -37,92 +40,133 @@ WORDS = 4  # of the longest phrase
 MIN_COUNT = 30
 MIN_SHARE = 80  # percent of a phrase's occurrences within one longer phrase that make it part of that
 TOP = 2000
-MAP_BITS = 1 << 26
-_FLUSH = 400_000  # different phrases or words that a task counts before it passes them on
+SLOTS = 1 << 25  # of the sketch: a byte each in every worker, a bit each in the broadcast
+_PART = 1 << 15  # slots merged together
+_FLUSH = 400_000  # different phrases that a task counts before it passes them on
+_CHUNK = 200_000  # words handled together
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
 
-def pieces(text: str | None) -> list[list[bytes]]:
-    """The words of every piece of a text."""
-    return [piece.split() for piece in (text or "").encode("utf-8").translate(_LOWER).split(b"\n")]
+class _Hashes(dict):
+    """Hashes of words, remembered."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _FLUSH:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
 
-def _bit(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word + b"\n" + lang.encode("utf-8")) % MAP_BITS
 
+def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words of whole pieces, and for each word how many its piece has from there on."""
+    words, sizes = [], []
 
-def _counted(docs: DataFrame, phrases: Callable[[str, str | None], Iterable[bytes]]) -> DataFrame:
-    """lang, phrase and n, summed up by each task as far as its memory goes and then by Spark."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
+    def chunk() -> tuple[list[bytes], np.ndarray]:
+        return words, np.repeat(np.cumsum(sizes, dtype=np.int64), sizes) - np.arange(len(words))
 
-        def passed_on(lang: str) -> pa.RecordBatch:
-            found = counts.pop(lang)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
-                 pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "n"])
+    for text in texts:
+        for piece in (text or "").encode("utf-8").translate(_LOWER).split(b"\n"):
+            found = piece.split()
+            if found:
+                words += found
+                sizes.append(len(found))
+                if len(words) >= _CHUNK:
+                    yield chunk()
+                    words, sizes = [], []
+    if words:
+        yield chunk()
+
+
+def _slots(words: list[bytes], hashes: _Hashes, slots: int) -> Iterator[np.ndarray]:
+    """The slots of the phrases of one, two, three and four words that start at each word."""
+    single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    phrase = single
+    for size in range(1, WORDS + 1):
+        if size > 1:
+            phrase = (phrase ^ (phrase >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            phrase[:1 - size] += single[size - 1:]
+        yield ((phrase ^ (phrase >> np.uint64(32))) & np.uint64(slots - 1)).astype(np.int64)
 
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                counts.setdefault(lang, Counter()).update(phrases(lang, text.as_py()))
-                if len(counts[lang]) > _FLUSH or len(counts) > _FLUSH // 1000:
-                    yield from map(passed_on, list(counts))
-        yield from map(passed_on, list(counts))
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def possibly_frequent(texts: DataFrame, min_count: int, slots: int) -> bytes:
+    """A bit for every slot whose phrases occur ``min_count`` times or more together."""
+    limit, part_slots = min(min_count, 255), min(_PART, slots)
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch, hashes = np.zeros(slots, np.uint8), _Hashes()
+        for words, left in _chunks(text.as_py() for batch in batches for text in batch.column("text")):
+            found = np.concatenate([found[left >= size] for size, found in enumerate(_slots(words, hashes, slots), 1)])
+            found, times = np.unique(found, return_counts=True)
+            sketch[found] = np.minimum(sketch[found] + times, 255)
+        for part, values in enumerate(sketch.reshape(-1, part_slots)):
+            if values.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([pa.compress(values.tobytes(), "zstd", asbytes=True)])], ["part", "counts"])
 
-def _words(lang: str, text: str | None) -> Iterable[bytes]:
-    return chain.from_iterable(pieces(text))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, np.zeros(part_slots, np.int64)
 
+        def merged() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([np.packbits(total >= limit, bitorder="little").tobytes()])], ["part", "bits"])
 
-def _marked_words(words: DataFrame) -> bytearray:
-    """A bit map with a mark for every word of the table."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array([_bit(lang, word.encode("utf-8")) for lang, word in rows], pa.int64())], ["bit"])
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                if current not in (None, part):
+                    yield merged()
+                    total[:] = 0
+                current = part
+                total += np.frombuffer(pa.decompress(counts, part_slots, "zstd"), np.uint8)
+        if current is not None:
+            yield merged()
+
+    parts = (texts.mapInArrow(add, "part long, counts binary").repartition("part").sortWithinPartitions("part")
+             .mapInArrow(merge, "part long, bits binary"))
+    whole, size = bytearray(slots // 8), part_slots // 8
+    for row in parts.collect():  # together at most the whole map
+        whole[row["part"] * size:(row["part"] + 1) * size] = row["bits"]
+    return bytes(whole)
+
+
+def edges(texts: DataFrame, min_count: int, slots: int = SLOTS) -> DataFrame:
+    """lang, phrase and n of the possibly frequent text of up to four words that starts at each word.
+
+    Words that are rare themselves count for the empty phrase.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(possibly_frequent(texts, min_count, slots))
 
-    bits = words.select("lang", "phrase").mapInArrow(mark, "bit long")
-    parts = bits.groupBy(F.shiftright("bit", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % (1 << 15)).alias("map"))
-    whole = bytearray(MAP_BITS // 8)
-    for row in parts.collect():  # 4 KB each, at most the whole map
-        whole[row["part"] << 12:(row["part"] + 1) << 12] = row["map"]
-    return whole
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, hashes = np.frombuffer(marks.value, np.uint8), _Hashes()
+        counts: dict[str, Counter] = {}
 
+        def passed_on(lang: str) -> pa.RecordBatch:
+            found = counts.pop(lang)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
+                 pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "n"])
 
-def edges(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """Every four words in a row and the one to three last words of each piece: lang, phrase, n.
+        for batch in batches:
+            langs = batch.column("lang").to_pylist()
+            for lang in dict.fromkeys(langs):
+                for words, left in _chunks(text.as_py() for own, text in zip(langs, batch.column("text")) if own == lang):
+                    sizes, going_on = np.zeros(len(words), np.int8), np.ones(len(words), bool)
+                    for size, at in enumerate(_slots(words, hashes, slots), 1):
+                        going_on &= (left >= size) & (frequent[at >> 3] >> (at & 7) & 1 == 1)
+                        sizes += going_on
+                    counter = counts.setdefault(lang, Counter())
+                    counter[b""] += int((sizes == 0).sum())
+                    for size in range(1, WORDS + 1):
+                        starts = np.flatnonzero(sizes == size).tolist()
+                        counter.update([b" ".join(words[i:i + size]) for i in starts])
+                    if len(counter) > _FLUSH or len(counts) > _FLUSH // 1000:
+                        yield from map(passed_on, list(counts))
+        yield from map(passed_on, list(counts))
 
-    Pieces also end at words that ``words``, the frequent ones, doesn't have.
-    """
-    marks = docs.sparkSession.sparkContext.broadcast(bytes(_marked_words(words)))
-    known: dict[tuple[str, bytes], bool] = {}
-
-    def phrases(lang: str, text: str | None) -> Iterator[bytes]:
-        if len(known) > _FLUSH:
-            known.clear()
-        for piece in pieces(text):
-            run: list[bytes] = []
-            for word in [*piece, None]:
-                frequent = word is not None and known.get((lang, word))
-                if frequent is None:
-                    bit = _bit(lang, word)
-                    frequent = known[lang, word] = bool(marks.value[bit >> 3] >> (bit & 7) & 1)
-                if frequent:
-                    run.append(word)
-                elif run:
-                    yield from map(b" ".join, zip(run, run[1:], run[2:], run[3:]))
-                    for size in range(1, min(len(run), WORDS - 1) + 1):
-                        yield b" ".join(run[-size:])
-                    run = []
-
-    return _counted(docs, phrases)
+    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _size(phrase: str) -> Column:
-    return F.char_length(phrase) - F.char_length(F.replace(F.col(phrase), F.lit(" "), F.lit(""))) + 1
+    spaces = F.char_length(phrase) - F.char_length(F.replace(F.col(phrase), F.lit(" "), F.lit("")))
+    return F.when(F.col(phrase) == "", 0).otherwise(spaces + 1)
 
 
 def _first(phrase: str, words: int | Column) -> Column:
@@ -135,7 +179,7 @@ def phrase_counts(edges: DataFrame, min_count: int) -> DataFrame:
     level = edges.where(F.col("size") == WORDS).select("lang", "phrase", "n")
     levels = [level.withColumn("size", F.lit(WORDS))]
     for size in range(WORDS - 1, 0, -1):
-        # What leaves a node, and the pieces that end at it.
+        # What leaves a node, and the text that ends at it.
         ends = edges.where(F.col("size") == size).select("lang", "phrase", "n")
         level = (level.select("lang", _first("phrase", size).alias("phrase"), "n").union(ends)
                  .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
@@ -205,18 +249,18 @@ def _best(phrases: DataFrame, top: int) -> DataFrame:
     return few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
 
 
-def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
+def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, slots: int = SLOTS) -> DataFrame:
     """The best phrases of each language of documents (text, lang).
 
     Returns lang, rank, phrase, a (its count), l and r (counts of its two parts
     at the weakest cut), n (all words of the language), score, and for phrases of
-    four words path and path_place, the fixed expression they belong to.
+    four words path and path_place, the fixed expression they belong to. ``slots``
+    is the size of the sketch, a power of two.
     """
     folder = run_folder(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    words = stored(_counted(texts, _words), folder, "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    graph = stored(edges(texts, words.where(F.col("n") >= min_count)).withColumn("size", _size("phrase")), folder, "edges")
+    graph = stored(edges(texts, min_count, slots).withColumn("size", _size("phrase")), folder, "edges")
+    totals = graph.groupBy("lang").agg(F.sum("n").alias("total"))  # every word starts one phrase
     counts = stored(phrase_counts(graph, min_count), folder, "counts")
     best = _best(scored(counts), top)
     compacted = paths(counts.where(F.col("size") == WORDS), folder)

@@ -42,17 +42,16 @@ def _made_up_texts():
 @pytest.mark.parametrize("flush", [collocations._FLUSH, 1000])
 def test_result_equals_plain_counts(spark, monkeypatch, flush):
     monkeypatch.setattr(collocations, "_FLUSH", flush)
+    monkeypatch.setattr(collocations, "_CHUNK", flush // 10)
     texts = list(_made_up_texts())
     docs = spark.createDataFrame([(*t, "x") for t in texts], "text string, lang string, phrase string").repartition(5)
     found = collocations.collocations(docs, min_count=20, top=50).collect()
     assert sorted(tuple(r)[:8] for r in found) == _plain(texts, 20, 50)
 
 
-def test_words_that_share_a_bit_with_frequent_ones_do_no_harm(spark, monkeypatch):
+def test_rare_phrases_in_full_slots_do_no_harm(spark):
     texts = list(_made_up_texts())[:150]
-    monkeypatch.setattr(collocations, "MAP_BITS", 1 << 15)
-    monkeypatch.setattr(collocations, "_bit", lambda lang, word: 0)
-    found = collocations.collocations(spark.createDataFrame(texts, "text string, lang string"), min_count=20, top=50).collect()
+    found = collocations.collocations(spark.createDataFrame(texts, "text string, lang string"), min_count=20, top=50, slots=64).collect()
     assert sorted(tuple(r)[:8] for r in found) == _plain(texts, 20, 50)
 
 

@@ -23,7 +23,9 @@ like any other. An empty table gives no rows. Other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -39,7 +41,7 @@ from stratum.llm.tables import run_folder, stored
 
 BLOCK_LINKS = 4_000_000
 BLOCK_DOCUMENTS = 1 << 16
-_TEXT_BYTES = 1 << 20  # texts encoded together
+_TEXT_BYTES = 1 << 18  # texts handled together; larger arrays cost more a byte
 
 _DOCUMENT = pa.struct([("slot", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
                        ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string())])
@@ -56,12 +58,18 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+# How byte-level vocabularies part a text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+
 class TokenizerPair:
     """A byte-level tokenizer and a piece tokenizer, with the bytes of all their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker a core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_file)
@@ -74,13 +82,25 @@ class TokenizerPair:
                       [bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces])
         self.lengths = tuple(np.array([len(b) for b in known], np.int64) for known in self.bytes)
 
+        # Where merges count up like the ids they make, ids are all that the faster encoder needs.
+        with open(byte_file, encoding="utf-8") as source:
+            model = json.load(source)["model"]
+        made = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "", 1)] for m in model["merges"]]
+        ranks = {self.bytes[0][i]: i for i in model["vocab"].values()}
+        self.fast = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if made == sorted(made) else None
+
+    def _first_ids(self, text: str) -> list[int]:
+        if self.fast is None or _LONG_SPACE.search(text):  # which would overflow its stack
+            return self.first.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
         """Ids by both tokenizers, none where one of them changes the bytes. The first gets a space in front."""
         spaced = [f" {text}" for text in texts]
-        found = zip(self.first.encode_batch_fast(spaced, add_special_tokens=False), self.second.encode(texts, num_threads=1))
-        pairs = [(a.ids, b) for a, b in found]
-        same = [text and all(b"".join(map(known.__getitem__, ids)) == whole.encode("utf-8") for known, ids in zip(self.bytes, pair))
-                for text, whole, pair in zip(texts, spaced, pairs)]
+        pairs = list(zip(map(self._first_ids, spaced), self.second.encode(texts, num_threads=1)))
+        # The first tokenizer only ever merges bytes, the second may change some.
+        same = [text and b"".join(map(self.bytes[1].__getitem__, ids)) == whole.encode("utf-8")
+                for text, whole, (_, ids) in zip(texts, spaced, pairs)]
         return [pair if kept else ([], []) for pair, kept in zip(pairs, same)]
 
 

@@ -20,7 +20,7 @@ def _made_up_texts():
     draw = random.Random(3)
     words = ["tokenizer", "Straße", "naïve", "日本語", "the", "of", "12345", "…", "\U0001f600", "antidisestablish", "\x00", "don't", "<|endoftext|>", "</s>"]
     texts = [draw.choice([" ", "  ", "\n", ""]).join(draw.choices(words, k=draw.randrange(1, 30))) for _ in range(60)]
-    return texts + [None, "", " ", "a", "▁ literal mark", "same text", "same text", "the " * 3000, "é", "<0x41>"]
+    return texts + [None, "", " ", "a", " " * 20_000 + "b", "▁ literal mark", "same text", "same text", "the " * 3000, "é", "<0x41>"]
 
 
 def _plain(texts):

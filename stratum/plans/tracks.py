@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import quality as dq
 from stratum.operators.dedupe import first_per_key, repeat_summary
+from stratum.operators.neighbours import nearest
 from stratum.operators.topk import top_groups
 from stratum.plans.jobs import Job, gated_layer, gated_rows, profile_and_audit
 from stratum.sources.readers import read_csv, read_table
@@ -45,6 +46,8 @@ def row_rules(latest_year: int = LATEST_YEAR) -> list[dq.Rule]:
     ]
 
 
+# What a track sounds like, each from 0 to 1.
+SOUND = ["danceability", "energy", "valence", "speechiness", "acousticness", "instrumentalness", "liveness"]
 KEY_CHECKS = [dq.KeyCheck("unique_track_id", "track_id")]
 
 
@@ -159,6 +162,14 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store(genre_profile_of(tracks), "genre_stats")
 
 
+def similar_sound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every Silver track the five other tracks that sound most like it."""
+    job, tracks = _silver(spark, data_dir)
+    found = nearest(tracks, "track_id", SOUND, 5, lambda df, table: job.store(df, f"similar_sound/{table}"))
+    return job.store(found.select(F.col("key").alias("track_id"), F.col("similar").alias("similar_track_id"),
+                                  "similar_rank", "distance"), "similar_sound/result")
+
+
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean popularity per release year, ascending."""
     job, tracks = _silver(spark, data_dir)

@@ -28,11 +28,10 @@ def store_version(df: DataFrame, path: str) -> DataFrame:
 
 def current_version(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the latest version that was written completely."""
-    complete = [name for name in children(spark, path)
-                if name.startswith("v-") and "_SUCCESS" in children(spark, path_join(path, name))]
-    if not complete:
-        raise FileNotFoundError(f"no complete version of {path}")
-    return spark.read.parquet(path_join(path, max(complete)))
+    for name in sorted(children(spark, path), reverse=True):
+        if name.startswith("v-") and "_SUCCESS" in children(spark, path_join(path, name)):
+            return spark.read.parquet(path_join(path, name))
+    raise FileNotFoundError(f"no complete version of {path}")
 
 
 def replace_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 A change carries a customer's whole new state and a version. The table keeps
 the highest version it has seen of each customer, so late and repeated changes
 have no effect and a batch that is run again after a failure changes nothing.
-Every batch stores the table anew, as one version; earlier ones stay readable.
+The table is kept in parts by customer, and a batch rewrites only the parts that
+it has changes for.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans import customers
 from stratum.plans.jobs import Job
-from stratum.sources import sinks
+from stratum.sources import keyed
 from stratum.sources.topics import stored_records_stream
 from stratum.streaming import runner
 
@@ -32,17 +33,21 @@ def merged(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_stream(base: DataFrame, changes: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Merge a stream of changes into the table at ``table``, which starts as ``base``."""
-    spark = base.sparkSession
-    if not sinks.table_exists(spark, table):
-        start = base.withColumns({"updated_at": F.lit(None).cast("timestamp"), "version": F.lit(0).cast("long")})
-        sinks.store_version(start.select(*COLUMNS), table)
+    spark, keys = base.sparkSession, ["customer_id"]
+    start = base.withColumns({"updated_at": F.lit(None).cast("timestamp"), "version": F.lit(0).cast("long")}).select(*COLUMNS)
+    if not keyed.exists(spark, table):
+        keyed.create(start, table, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.store_version(merged(sinks.current_version(spark, table), batch), table)
+        batch.persist()
+        try:
+            keyed.merge(batch, table, keys, start, merged)
+        finally:
+            batch.unpersist()
 
     runner.drain(changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
-    return sinks.current_version(spark, table)
+    return keyed.current(start, table)
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratum.sources import sinks
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state on the executors' disks, not in memory."""
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
@@ -38,22 +47,18 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, name: str | No
     return writer.start(path)
 
 
-def replace_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """Batch writer that replaces ``path`` with the batch (for complete output)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def complete_aggregate(aggregate: DataFrame, path: str, checkpoint: str,
                        name: str | None = None) -> StreamingQuery:
-    """Run a stateful aggregate; after every batch its whole result replaces ``path``.
+    """Run a stateful aggregate; every batch stores its whole result as a new version of ``path``.
 
-    Rewriting a batch after a failure writes the same complete result again,
-    so the output stays correct across restarts.
+    A batch that is run again after a failure stores the same complete result
+    again. Until a version is complete, ``sinks.current_version`` gives the one before.
     """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.store_version(batch, path)
+
     writer = (aggregate.writeStream.outputMode("complete")
-              .foreachBatch(replace_each_batch(path))
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
@@ -81,8 +86,9 @@ def split_each_batch(routes: dict[str, tuple[Callable[[DataFrame], DataFrame], s
 
 
 def routed_append(stream: DataFrame, routes: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
-                  checkpoint: str, name: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(split_each_batch(routes))
+                  checkpoint: str, name: str | None = None, output_mode: str = "append") -> StreamingQuery:
+    """Send the rows of a stream to several tables, see ``split_each_batch``."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(split_each_batch(routes))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:

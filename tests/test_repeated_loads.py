@@ -43,3 +43,42 @@ def test_customer_merge_does_not_depend_on_batches_or_order(spark, sf001):
         stream = stored_records_stream(spark, inbox, "*.parquet", files_per_batch=1)
         result = customer_stream.merge_stream(base, stream, table, checkpoint)
     assert result.exceptAll(expected).isEmpty() and expected.exceptAll(result).isEmpty()
+
+
+def _rows(frame):
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in frame.collect()), key=str)
+
+
+def test_reports_by_day_equal_reports_of_all_trips(spark, sf001):
+    job = Job(spark, "days", root=tempfile.mkdtemp(prefix="taxi-reports-"))
+    raw = taxi.raw_trips(spark, sf001).where("total_amount > 0 and trip_distance > 0 and fare_amount < 500")
+    days = taxi.run_date()
+    load_order = [days >= "2026-03-20", days < "2026-03-20", days == "2026-03-21", days.isNull()]
+    for some in load_order:
+        run = Job(spark, "days", root=job.root)
+        taxi_days.load(run, raw.where(some))
+        hourly, weekday = taxi_days.update_reports(run)
+    trips = taxi_days.current_trips(job)
+    assert _rows(hourly) == _rows(taxi.hourly_revenue_of(trips))
+    assert _rows(weekday) == _rows(taxi.weekday_means_of(trips))
+
+    run = Job(spark, "days", root=job.root)
+    taxi_days.load(run, raw.where(days == "2026-03-21").limit(1))
+    replaced, _ = taxi_days.update_reports(run)
+    assert _rows(replaced) == _rows(taxi.hourly_revenue_of(taxi_days.current_trips(job))) != _rows(hourly)
+    run = Job(spark, "days", root=job.root)
+    taxi_days.load(run, raw.where(days == "2026-03-21").withColumn("total_amount", F.lit(-1.0)))
+    assert _rows(taxi_days.update_reports(run)[0]) == _rows(replaced)
+
+
+def test_reports_read_only_the_trips_of_the_loaded_date(spark, sf001):
+    job = Job(spark, "days", root=tempfile.mkdtemp(prefix="taxi-reports-"))
+    raw = taxi.raw_trips(spark, sf001).where("total_amount > 0 and trip_distance > 0 and fare_amount < 500")
+    taxi_days.load(job, raw.where(taxi.run_date() < "2026-03-20"))
+    before = _rows(taxi_days.update_reports(job)[0])
+    # Without the stored trips of other dates, an update still has their share.
+    os.rename(job.path("daily_silver", f"run_id={job.run_id}"), job.path("set-aside"))
+    run = Job(spark, "days", root=job.root)
+    taxi_days.load(run, raw.where(taxi.run_date() == "2026-03-21"))
+    after = _rows(taxi_days.update_reports(run)[0])
+    assert sum(r[2] for r in after) > sum(r[2] for r in before) > 0

@@ -13,7 +13,7 @@ must stand for one value in the document, as it does when a question was merely
 given other numbers; windows that break this don't count. Windows made mostly of
 placeholders say little as templates and match only with their own values. A
 document contains an item if one such place has enough of the item's windows, or
-enough of those that match as templates.
+enough of those that match as templates, if these cover half of its words.
 
 Items shorter than a window are one window of their own length. The benchmark is
 the stated query set: it is searched for in blocks of bounded size, which travel
@@ -34,8 +34,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.tables import row_key
+
 WINDOW_WORDS = 6
 COVERAGE = 0.5
+TEMPLATE_WORDS = 0.5  # share of an item's words that its template windows must cover to decide alone
 BLOCK_CHARS = 20_000_000  # benchmark text searched for at a time
 
 # Units that a placeholder stands for when they follow a number.
@@ -78,9 +81,14 @@ class Item:
     loose: np.ndarray
     keys: np.ndarray | None = None  # places of the windows in the index
 
+    def __post_init__(self) -> None:
+        # An item made mostly of names or numbers isn't known by the few other words it has.
+        covered = _inside(self.loose, self.size).mean()
+        self.deciding = self.loose if covered >= TEMPLATE_WORDS else np.zeros_like(self.loose)
+
     def share(self, found: np.ndarray) -> float:
         """Share of the windows that are found, or of those that match as templates if that is more."""
-        return float(max(found.mean(), found[self.loose].mean() if self.loose.any() else 0))
+        return float(max(found.mean(), found[self.deciding].mean() if self.deciding.any() else 0))
 
     def agreeing(self, words: list[str], codes: np.ndarray, shift: int, values: dict[str, str]) -> np.ndarray:
         """The windows that a document has at one shift, under the slot values known so far; adds new ones."""
@@ -210,7 +218,7 @@ class Block:
         owners = np.concatenate([self.owners[self.starts[k]:self.starts[k + 1]] for k in np.unique(keys).tolist()])
         for owner, shared in zip(*(a.tolist() for a in np.unique(owners, return_counts=True))):
             item = self.items[owner]
-            if shared / (np.count_nonzero(item.loose) or len(item.loose)) < coverage:
+            if shared / (np.count_nonzero(item.deciding) or len(item.loose)) < coverage:
                 continue
             votes = np.zeros(len(words) + len(item.codes) + 1, np.int64)
             first, last = np.searchsorted(keys, item.keys), np.searchsorted(keys, item.keys, "right")
@@ -246,6 +254,7 @@ def _search(block: Block, coverage: float):
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """The documents that contain no benchmark item. Rows without an id are kept."""
-    leaking = contained_items(docs, benchmark, coverage).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item; rows that lack an id or share one are judged each by itself."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    leaking = contained_items(keyed, benchmark, coverage).select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", row_key()).join(leaking, "__key", "left_anti").select(docs.columns)

@@ -32,11 +32,47 @@ TEXT_WEIGHT = 0.1  # neighbouring trigrams overlap and repeat, so each counts fo
 HOST_PAGES = 5.0  # pages that the suffix prior weighs against a host's own
 SUFFIX_PAGES = 20.0  # pages that the overall prior weighs against a suffix's own
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", re.I)
+_SPECIAL = re.compile(r"<(!--|(?:script|style)\b)", re.I)
+_ENDS = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I)}
+_ROOT = re.compile(r"<html\b", re.I)
+_LANG = re.compile(r"\blang\s*=\s*[\"']?([a-z]{2,3})\b", re.I)
 _HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", re.I)
 
 
+def visible_text(html: str) -> str:
+    """A page without tags, comments, scripts and styles, in one pass however broken the markup is.
+
+    Where the end of a comment, script or style is missing, only its opening tag
+    goes. A bracket that no other closes is text.
+    """
+    parts, at, open_ended = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        special = _SPECIAL.match(html, start)
+        kind = special and special[1].lower()
+        end = None
+        if kind and kind not in open_ended:
+            end = _ENDS[kind].search(html, special.end())
+            if end is None:
+                open_ended.add(kind)  # nor has any later one an end
+        stop = end.end() if end else html.find(">", start) + 1
+        if not stop:
+            break
+        parts.append(html[at:start])
+        at = stop
+    return " ".join([*parts, html[at:]])
+
+
+def declared_language(html: str) -> str | None:
+    """The language that the root tag of a page names."""
+    at = 0
+    while root := _ROOT.search(html, at):
+        at = html.find(">", root.end())
+        found = _LANG.search(html, root.end(), at if at >= 0 else len(html))
+        if found or at < 0:
+            return found and found[1].lower()
+    return None
+
+
 def trigrams(text: str) -> np.ndarray:
     """Counts of hashed byte trigrams of a whole text."""
     data, counts = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8), np.zeros(BINS, np.int64)
@@ -78,10 +114,10 @@ def _read_pages(pages: DataFrame, languages: list[str], logs: np.ndarray) -> Dat
             hosts, declared, likelihoods = [], [], []
             for url, html in zip(batch.column("url").to_pylist(), batch.column("html")):
                 html = html.as_py() or ""
-                host, lang = _HOST.match(url or ""), _DECLARED.search(html)
+                host = _HOST.match(url or "")
                 hosts.append(host[1].lower() if host else None)
-                declared.append(lang[1].lower() if lang else None)
-                found = TEXT_WEIGHT * (logs @ trigrams(_HIDDEN.sub(" ", html)))
+                declared.append(declared_language(html))
+                found = TEXT_WEIGHT * (logs @ trigrams(visible_text(html)))
                 likelihoods.append((found - np.logaddexp.reduce(found)).tolist())
             suffixes = [h and h.rpartition(".")[2] for h in hosts]
             yield pa.RecordBatch.from_arrays(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.statistics import NAMES, with_statistics
-from stratum.llm.tables import run_folder, stored
+from stratum.llm.tables import row_key, run_folder, stored
 
 SHRINKAGE = 0.1
 THRESHOLD = 0.3
@@ -93,3 +93,11 @@ def score(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> D
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
 
     return statistics.mapInArrow(run, "doc_id long, score double")
+
+
+def accepted(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents with at least this score; rows that lack an id or share one are judged each by itself."""
+    known = docs.select("doc_id", row_key().alias("key")).join(labels.select("doc_id", "label"), "doc_id")
+    scored = score(docs.select(row_key().alias("doc_id"), "text"), known.select(F.col("key").alias("doc_id"), "label").distinct())
+    rejected = scored.where(F.col("score") < threshold).select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", row_key()).join(rejected, "__key", "left_anti").select(docs.columns)

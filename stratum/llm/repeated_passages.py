@@ -189,8 +189,8 @@ def _without(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kept": kept, "removed": removed})
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """All columns of ``docs`` (doc_id, text) with ``cut``: kept bytes and removed spans."""
+def without_repeats(docs: DataFrame, length: int = LENGTH, name: str = "cut") -> DataFrame:
+    """All columns of ``docs`` (doc_id, text) with ``cut``, or another ``name``: kept bytes and removed spans."""
     folder = run_folder(docs.sparkSession, "passages")
     data = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit("").cast("binary"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64(data).alias("hash"), data.alias("data"))
@@ -214,7 +214,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "__hash": F.xxhash64(data)})
     joined = keyed.join(removed, ["__id", "__hash"], "left")
     without = F.pandas_udf(_without, "struct<kept:binary,removed:array<struct<begin:long,end:long>>>")
-    return joined.select(*docs.columns, without(data, "__spans").alias("cut"))
+    return joined.select(*docs.columns, without(data, "__spans").alias(name))
 
 
 def _decoded(column: pd.Series) -> pd.Series:

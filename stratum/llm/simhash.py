@@ -25,14 +25,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.tables import run_folder, stored
+from stratum.llm.tables import row_key, run_folder, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -61,15 +60,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint of every document (doc_id, text)."""
+    """doc_id, row key and fingerprint of every document (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(found, pa.int64())],
+                                             ["doc_id", "key", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), F.col("text").cast("string"))
+            .mapInArrow(run, "doc_id long, key long, fingerprint long"))
 
 
 def _rotated(bits: int) -> F.Column:
@@ -109,7 +108,7 @@ def near_links(distinct: DataFrame, folder: str) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, fingerprint, component_id and root (a fingerprint that only this component has) of every document."""
+    """doc_id, key, fingerprint, component_id and root (a fingerprint that only this component has) of every document."""
     folder = run_folder(docs.sparkSession, "simhash")
     prints = stored(fingerprints(docs, shingle_words), folder, "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), folder, "distinct")
@@ -118,27 +117,23 @@ def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
                 .withColumn("root", F.coalesce("root", "fingerprint")))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = labelled.join(smallest, "root").select("fingerprint", "component_id", "root")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component_id", "root")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint and component_id (the smallest doc_id linked) of every document."""
-    return _grouped(docs, shingle_words).drop("root")
+    return _grouped(docs, shingle_words).drop("key", "root")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without near-duplicates: one row of each component stays.
 
-    That is the row named by the component. Rows are told apart by id and
-    fingerprint, so different texts under one id are judged each by itself.
-    Documents without an id can't be told apart and all stay.
+    That is the row with the smallest id; rows without an id come last. Rows are
+    told apart by id and text, so different texts under one id, or without an
+    id, are judged each by itself.
     """
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
-
-    first = (_grouped(docs, shingle_words).where("doc_id is not null").groupBy("root")
-             .agg(F.min(F.struct("doc_id", "fingerprint")).alias("row"))
-             .select("row.doc_id", F.col("row.fingerprint").alias("__fingerprint")))
-    known = docs.where("doc_id is not null").withColumn("__fingerprint", F.pandas_udf(of_texts, "long")(F.col("text").cast("string")))
-    kept = known.join(first, ["doc_id", "__fingerprint"], "left_semi").dropDuplicates(["doc_id", "__fingerprint"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    first = (_grouped(docs, shingle_words).groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("row"))
+             .select(F.col("row.key").alias("__key")))
+    kept = docs.withColumn("__key", row_key()).join(first, "__key", "left_semi").dropDuplicates(["__key"])
+    return kept.select(docs.columns)

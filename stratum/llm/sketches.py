@@ -3,8 +3,8 @@
 A sketch holds every hash of a five-word shingle that lies below a fixed
 fraction of the hash range. Its size follows the document's, so the overlap of
 two sketches estimates how much of the shorter document the longer one holds,
-however unequal they are. The sketch of a union is the union of the sketches.
-The smallest hash is always kept, so that short documents have a sketch too.
+however unequal they are. The sketch of a union is the union of the sketches. Only a text
+without any hash below the fraction, which is short, keeps its smallest one.
 
 Everything runs as built-in column functions. A null text counts as empty and,
 like any text under five words, is one shingle of the words it has. Equal
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2  # large enough for texts of a few words
 
 
 def with_sketch(df: DataFrame, text: str, name: str, fraction: float = FRACTION) -> DataFrame:
@@ -33,8 +33,8 @@ def with_sketch(df: DataFrame, text: str, name: str, fraction: float = FRACTION)
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
     return (df.withColumn(words, F.transform(split, lambda w: F.xxhash64(w)))
             .withColumn(kept, F.transform(starts, shingle))
-            .withColumn(name, F.array_sort(F.array_distinct(F.concat(
-                F.filter(kept, lambda h: h < bound), F.array(F.array_min(kept))))))
+            .withColumn(name, F.array_sort(F.array_distinct(F.filter(kept, lambda h: h < bound))))
+            .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.array_min(kept))))
             .drop(words, kept))
 
 

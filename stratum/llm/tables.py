@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.session import ensure_checkpoint_dir, new_run_id, path_join
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = path_join(folder, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A number for a document's id and text: tells rows apart that lack an id or share one."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))

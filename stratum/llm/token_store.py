@@ -36,7 +36,7 @@ from stratum.llm.packing import with_stream_start
 from stratum.session import path_join
 
 # The dictionary learns from this many documents, those with the smallest
-# hashes, none over this many characters: long texts gain nothing from it.
+# hashes and texts of their own, none over this many characters: long texts gain nothing from it.
 DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_TEXT_CHARS = 20_000
 DICTIONARY_BYTES = 64 * 1024
@@ -66,8 +66,10 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words, end = encoder(tokenizer_file), int(end_id).to_bytes(4, "little")
     width = 2 if words.tokenizer.get_vocab_size() <= 1 << 16 else 4
-    sample = (docs.where(F.length("text").between(1, DICTIONARY_TEXT_CHARS))
-              .orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(DICTIONARY_DOCUMENTS).collect())
+    hashed = docs.where(F.length("text").between(1, DICTIONARY_TEXT_CHARS)).select("text", F.xxhash64("text").alias("hash"))
+    smallest = hashed.select("hash").orderBy("hash").limit(DICTIONARY_DOCUMENTS).distinct()
+    found = hashed.join(F.broadcast(smallest), "hash", "left_semi").dropDuplicates(["hash"]).collect()
+    sample = sorted(found, key=lambda r: r.hash)
     dictionary = _trained_dictionary([_narrow(words.encode(r.text) + end, width) for r in sample])
     target, root = _filesystem(folder)
     target.create_dir(root, recursive=True)

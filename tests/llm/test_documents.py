@@ -47,7 +47,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, paired):
             prints.append(value)
             value ^= sum(1 << rng.randrange(63) for _ in range(rng.randint(0, 3)))
             value &= (1 << 63) - 1
-    stored = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
+    stored = spark.createDataFrame([(i, i, p) for i, p in enumerate(prints)], "doc_id long, key long, fingerprint long")
     monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs)
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(stored).collect()}
     assert found == _components(prints)
@@ -66,7 +66,7 @@ def test_fingerprint_is_a_majority_of_shingle_hashes():
 def test_one_of_each_group_stays(odd):
     kept = simhash.keep_one(odd).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 3, 4, 6, 7]
-    assert sum(r.doc_id is None for r in kept) == 2
+    assert sum(r.doc_id is None for r in kept) == 1
 
 
 def test_texts_that_share_an_id_are_judged_apart(spark):
@@ -207,3 +207,21 @@ def test_empty_tables(spark):
 def test_digest_of_untouched_text(spark):
     row, = repeated_passages.without_repeats(_frame(spark, ["é one"])).collect()
     assert hashlib.sha256(row.cut.kept).digest() == hashlib.sha256("é one".encode()).digest()
+
+
+def test_names_in_a_list_do_not_hide_a_false_alarm(spark):
+    item = "Present at the annual meeting were Ada Lund, Bo Berg, Cai Dahl, Dan Holm, Eva Krog and Finn Moe."
+    other = "Present at the annual meeting were Ida Moe and some guests."
+    docs = spark.createDataFrame([(1, f"The minutes say: {item} They left early."), (2, other)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, benchmark).collect()] == [(1, 7)]
+
+
+def test_short_texts_are_found_within_long_ones(spark):
+    rows = []
+    for i in range(200):
+        words = [f"w{i}x{k}" for k in range(300)]
+        rows.append((" ".join(words[40:48]), " ".join(words)))
+    docs = sketches.with_sketch(sketches.with_sketch(spark.createDataFrame(rows, "short string, long string"), "short", "a"), "long", "b")
+    found = [r[0] for r in docs.select(sketches.containment("a", "b")).collect()]
+    assert sum(x == 0 for x in found) < 30 and max(found) == 1

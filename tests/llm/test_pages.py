@@ -1,4 +1,10 @@
 """Web archives and page languages on small made-up pages."""
+
+import time
+
+import pytest
+
+from stratum.llm import language
 from stratum.llm.archive_audit import audit
 from stratum.llm.language import page_languages
 
@@ -33,3 +39,19 @@ def test_evidence_beside_the_text_decides_short_pages(spark):
     assert all(0 < r.probability <= 1 for r in rows.values())
     assert page_languages(frame, docs.limit(0)).where("language is null").count() == len(pages)
     assert page_languages(frame.limit(0), docs).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<", "<!--", "<script>", "<html ", "<style ", "</script ", "<!-- <script> -->"])
+def test_broken_markup_is_read_in_linear_time(broken):
+    page, begin = broken * (1_000_000 // len(broken)), time.process_time()
+    language.visible_text(page)
+    language.declared_language(page)
+    assert time.process_time() - begin < 3
+
+
+def test_visible_text_and_declared_language():
+    page = "<!DOCTYPE html><HTML class=a LANG='pt-BR'><style>b {}</style>Ol&aacute;<!-- a > b --> mundo<script>x < y</SCRIPT > 1 < 2"
+    assert language.visible_text(page).split() == ["Ol&aacute;", "mundo", "1", "<", "2"]
+    assert language.declared_language(page) == "pt"
+    assert language.declared_language("<html><p lang=de>") is None
+    assert language.visible_text("a<!-- b > c").split() == ["a", "c"]

@@ -19,9 +19,7 @@ from stratum.session import data_path
 def _keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(data_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score(docs, labels)
-    rejected = scored.where(F.col("score") < quality.THRESHOLD).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality.accepted(docs, labels)
 
 
 def _keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +29,9 @@ def _keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that repeat; characters cut in half go, and documents left empty."""
-    cut = repeated_passages.without_repeats(docs)
-    text = F.when(F.size("cut.removed") == 0, F.col("text")).otherwise(repeated_passages.readable("cut.kept"))
-    changed = cut.withColumn("text", text).where("text != '' or size(cut.removed) = 0")
+    cut = repeated_passages.without_repeats(docs, name="__cut")
+    text = F.when(F.size("__cut.removed") == 0, F.col("text")).otherwise(repeated_passages.readable("__cut.kept"))
+    changed = cut.withColumn("text", text).where("text != '' or size(__cut.removed) = 0")
     return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

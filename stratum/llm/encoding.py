@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import islice
 
 # What one worker remembers at most. When the memory is full, the later half of
@@ -49,15 +49,15 @@ class WordEncoder:
     def _learn(self, new: list[str]) -> None:
         ids = self._encoded([w if w[0] == "\n" else " " + w for w in new])
         self.memory.update(zip(new, ids))
-        self.memory_bytes += self._size(zip(new, ids))
+        self.memory_bytes += self._size(new, ids)
 
     @staticmethod
-    def _size(entries: Iterable[tuple[str, bytes]]) -> int:
-        return sum(_ENTRY_BYTES + 4 * len(word) + len(ids) for word, ids in entries)
+    def _size(words: Collection[str], ids: Iterable[bytes]) -> int:
+        return _ENTRY_BYTES * len(words) + 4 * sum(map(len, words)) + sum(map(len, ids))
 
     def _forget(self) -> None:
         self.memory = dict(islice(self.memory.items(), len(self.memory) // 2))
-        self.memory_bytes = self._size(self.memory.items())
+        self.memory_bytes = self._size(self.memory, self.memory.values())
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as bytes; none for a null or empty text."""

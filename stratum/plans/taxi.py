@@ -132,7 +132,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, csv_dir: str, source: str | None = None) -> DataFrame:
     """Trip records of published CSV files plus ``ingested_at``; replaces the Bronze of ``source``."""
-    return ingest(Job(spark, JOB, source=source or csv_dir), read_csv(spark, csv_dir, CSV_SCHEMA))
+    return ingest(Job(spark, JOB, source=source or csv_dir), read_csv(spark, csv_dir, CSV_SCHEMA, line_breaks=False))
 
 
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:

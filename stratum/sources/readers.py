@@ -21,17 +21,19 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Read CSV files with a header row.
 
     With a schema the files are read once and columns go by position, whatever
     the header calls them; without one, types are inferred, which costs an extra
     pass over the input. Nothing between two commas is null, two double quotes
     are empty text. Quoted text may hold doubled quotes and line breaks, so one
-    task reads a whole file: publish large tables as many files.
+    task reads a whole file. Without ``line_breaks`` in its texts a large file is
+    split among tasks.
     """
     # A null mark that no text holds keeps empty text apart from nulls.
-    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue="\0", timeZone="UTC",
+    reader = spark.read.options(header=True, escape='"', multiLine=line_breaks, nullValue="\0", timeZone="UTC",
                                 timestampFormat="yyyy-MM-dd HH:mm:ss")
     if schema is not None:
         return reader.schema(schema).csv(path)

@@ -69,6 +69,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(folder)]
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """Changes whenever the single file at ``path`` is replaced; None for a folder or nothing."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(file) or files.getFileStatus(file).isDirectory():
+        return None
+    status = files.getFileStatus(file)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a folder with data is stored at ``path``."""
     return any(not name.startswith((".", "_")) for name in children(spark, path))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans import customers
-from stratum.plans.jobs import Job
 from stratum.sources import keyed
 from stratum.sources.topics import stored_records_stream
 from stratum.streaming import runner
@@ -51,8 +50,7 @@ def merge_stream(base: DataFrame, changes: DataFrame, table: str, checkpoint: st
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after the whole change feed (fresh checkpoint per run)."""
-    job = Job(spark, "customers_stream", source=data_dir)
-    job.root = job.path("runs", job.run_id)
+    """The customer table after the whole change feed; a later call merges only new changes."""
+    job = runner.feed_job(spark, "customers_stream", data_dir, CHANGE_FILES)
     return merge_stream(customers.base(spark, data_dir), stored_records_stream(spark, data_dir, CHANGE_FILES),
                         job.path("customers"), job.path("checkpoints", "customers"))

@@ -14,12 +14,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stratum.plans.jobs import Job
+from stratum.session import path_join
 from stratum.sources import sinks
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def feed_job(spark: SparkSession, name: str, folder: str, pattern: str) -> Job:
+    """The job that streams one feed: the same tables and checkpoints at every call.
+
+    A later call reads what has arrived since the one before and returns the
+    whole result. Landed files must stay as they are. A feed stored as a single
+    file has nothing to add to, so it starts over when that file is replaced.
+    """
+    job = Job(spark, name, source=folder)
+    job.root = job.path("feeds", f"{pattern}-{sinks.file_version(spark, path_join(folder, pattern)) or 'landed'}")
+    return job
+
+
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Let streams started from now on keep their state on the executors' disks, not in memory."""
     spark.conf.set(STATE_STORE, STATE_ON_DISK)

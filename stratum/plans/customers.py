@@ -8,7 +8,7 @@ number of versions, not by the number of changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.versions import as_of_version, upsert, version_history, versioned_rows
@@ -53,3 +53,26 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = versioned_rows(base(spark, data_dir).withColumn("updated_at", F.lit(None).cast("timestamp")),
                           changes(spark, data_dir), [*STATE_COLUMNS, "updated_at"])
     return version_history(rows, ["customer_id"], "updated_at")
+
+
+def periods_of(states: DataFrame) -> DataFrame:
+    """One row per period in which a customer's name, tier and country stayed the same.
+
+    ``states`` has a ``valid_from`` for every version. A version that changes
+    none of the three continues the period before it.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("version")
+    unchanged = F.lag("version").over(in_order).isNotNull()
+    for column in STATE_COLUMNS[1:]:
+        unchanged = unchanged & F.lag(column).over(in_order).eqNullSafe(F.col(column))
+    return (states.withColumn("unchanged", unchanged).where(~F.col("unchanged"))
+            .withColumns({"valid_to": F.lead("valid_from").over(in_order),
+                          "is_current": F.lead("version").over(in_order).isNull()})
+            .select(*STATE_COLUMNS[:1], "version", *STATE_COLUMNS[1:], "valid_from", "valid_to", "is_current"))
+
+
+def periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state a customer ever had, with the period in which it held."""
+    columns = [*STATE_COLUMNS, "valid_from"]
+    return periods_of(versioned_rows(base(spark, data_dir).withColumnRenamed("signup_at", "valid_from"),
+                                     changes(spark, data_dir).withColumnRenamed("updated_at", "valid_from"), columns))

@@ -116,7 +116,7 @@ def top_trips_of(silver: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(silver, [F.col("total_amount").desc(), F.col("trip_id").asc()], k)
 
 
-def _silver(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
+def silver_rows(spark: SparkSession, data_dir: str) -> tuple[Job, DataFrame]:
     """Audited and gated Silver rows of this run, derived from the raw rows and not stored."""
     job = Job(spark, JOB, source=data_dir)
     bronze = raw_trips(spark, data_dir).withColumn("ingested_at", job.stamp())
@@ -150,25 +150,25 @@ def dq_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gated Silver trips with duration, pickup hour and weekday; the stored Silver."""
-    job, trips = _silver(spark, data_dir)
+    job, trips = silver_rows(spark, data_dir)
     return job.store(trips, "silver")
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and trip count per pickup hour, ascending (stored as ``daily_income``)."""
-    job, trips = _silver(spark, data_dir)
+    job, trips = silver_rows(spark, data_dir)
     return job.store_sorted(hourly_revenue_of(trips), "daily_income", ["hour_of_day"])
 
 
 def weekday_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance and tip per pickup weekday, ascending."""
-    job, trips = _silver(spark, data_dir)
+    job, trips = silver_rows(spark, data_dir)
     return job.store_sorted(weekday_means_of(trips), "weekday_means", ["day_of_week"])
 
 
 def top_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten Silver trips with the largest total amount."""
-    job, trips = _silver(spark, data_dir)
+    job, trips = silver_rows(spark, data_dir)
     order = [F.col("total_amount").desc(), F.col("trip_id").asc()]
     return job.store_sorted(top_trips_of(trips), "top_trips", order)
 
@@ -232,7 +232,7 @@ def _zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per pickup zone, labelled with borough and zone name."""
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     per_zone = (trips.groupBy("pickup_zone")
                      .agg(F.count(F.lit(1)).alias("trip_count"),
                           F.sum("total_amount").alias("total_revenue")))
@@ -253,7 +253,7 @@ def _silver_per_zone(trips: DataFrame, keys: list[str]) -> DataFrame:
 
 def borough_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per pickup borough and pickup hour."""
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     per_zone_hour = _silver_per_zone(trips, ["hour_of_day"])
     labels = _zone_labels(spark, data_dir)
     joined = per_zone_hour.join(labels, per_zone_hour["pickup_zone"] == labels["zone_id"], "inner")
@@ -268,7 +268,7 @@ def zone_rank_in_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     After the per-zone aggregate and the inner join to the lookup there is at
     most one row per lookup zone, so the rank window holds a bounded table.
     """
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     per_zone = _silver_per_zone(trips, [])
     labels = _zone_labels(spark, data_dir)
     joined = per_zone.join(labels, per_zone["pickup_zone"] == labels["zone_id"], "inner")
@@ -279,7 +279,7 @@ def zone_rank_in_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, data_dir: str, min_trips: int = 100) -> DataFrame:
     """The ten pickup zones with the most Silver revenue among zones with >= ``min_trips``."""
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     return top_groups(trips, "pickup_zone",
                       [F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue")],
                       [F.col("total_revenue").desc(), F.col("pickup_zone").asc()], 10,
@@ -292,7 +292,7 @@ def zone_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over the per-(zone, day) aggregate, whose rows per zone are
     bounded by the number of days, not by the number of trips.
     """
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     daily = (trips.groupBy("pickup_zone", utc_date(PICKUP).alias("pickup_date"))
                   .agg(F.sum("total_amount").alias("day_revenue")))
     w = (Window.partitionBy("pickup_zone").orderBy("pickup_date")
@@ -373,7 +373,7 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trips per payment type: trips, revenue, mean tip and share of tipped trips."""
-    _, trips = _silver(spark, data_dir)
+    _, trips = silver_rows(spark, data_dir)
     return (trips.groupBy("payment_type")
                  .agg(F.count(F.lit(1)).alias("trip_count"),
                       F.sum("total_amount").alias("total_revenue"),

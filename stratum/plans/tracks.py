@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators import quality as dq
+from stratum.operators.clusters import clusters
 from stratum.operators.dedupe import first_per_key, repeat_summary
 from stratum.operators.neighbours import nearest
 from stratum.operators.topk import top_groups
@@ -48,6 +49,7 @@ def row_rules(latest_year: int = LATEST_YEAR) -> list[dq.Rule]:
 
 # What a track sounds like, each from 0 to 1.
 SOUND = ["danceability", "energy", "valence", "speechiness", "acousticness", "instrumentalness", "liveness"]
+STYLES = 8
 KEY_CHECKS = [dq.KeyCheck("unique_track_id", "track_id")]
 
 
@@ -228,3 +230,10 @@ def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_spelling.groupBy("folded_name")
                         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").cast("bigint").alias("rows"))
                         .where(F.col("spellings") > 1))
+
+
+def sound_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tracks in eight styles by how they sound, with the distance to their style's mean."""
+    job, silver = _silver(spark, data_dir)
+    found = clusters(silver.select("track_id", *SOUND), SOUND, STYLES, job.store)
+    return found.select("track_id", F.col("cluster").alias("style"), "distance")

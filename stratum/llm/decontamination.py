@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import row_key
+from stratum.llm.workers import tidy
 
 WINDOW_WORDS = 6
 COVERAGE = 0.5
@@ -237,7 +238,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        part = texts.mapInArrow(_search(Block([tuple(r) for r in rows]), coverage), "doc_id long, item_id long, coverage double")
+        part = texts.mapInArrow(tidy(_search(Block([tuple(r) for r in rows]), coverage)), "doc_id long, item_id long, coverage double")
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
 

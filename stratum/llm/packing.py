@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.encoding import encoder
 from stratum.llm.tables import run_folder, stored
+from stratum.llm.workers import tidy
 
 SEQUENCE_TOKENS = 4096
 
@@ -47,7 +48,7 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
                  pa.array(starts, pa.int64())], ["doc_id", "ids", "part", "part_start"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(encode, "doc_id long, ids binary, part int, part_start long"))
+            .mapInArrow(tidy(encode), "doc_id long, ids binary, part int, part_start long"))
 
 
 def with_stream_start(parts: DataFrame, tokens: F.Column) -> DataFrame:

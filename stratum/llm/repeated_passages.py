@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.suffixes import common_prefixes, suffix_array
 from stratum.llm.tables import run_folder, stored
+from stratum.llm.workers import tidy
 
 LENGTH = 400
 _ANCHOR = 16
@@ -95,7 +96,7 @@ def _segmented(texts: DataFrame, length: int) -> DataFrame:
                 [pa.array(c, pa.int32() if k == 3 else pa.int64()) for k, c in enumerate(columns)],
                 ["id", "hash", "first", "strings", "anchor", "segment"])
 
-    return texts.mapInArrow(run, _SEGMENT)
+    return texts.mapInArrow(tidy(run), _SEGMENT)
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -152,7 +153,7 @@ def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
         yield solve(rows)
 
     return (cut.select("anchor", "segment", "n", "data").repartition("anchor")
-            .sortWithinPartitions("anchor").mapInArrow(run, _FOUND))
+            .sortWithinPartitions("anchor").mapInArrow(tidy(run), _FOUND))
 
 
 def _counted_repeats(cut: DataFrame, length: int) -> DataFrame:

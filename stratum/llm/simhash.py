@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.components import components
 from stratum.llm.tables import row_key, run_folder, stored
+from stratum.llm.workers import tidy
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -68,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                                              ["doc_id", "key", "fingerprint"])
 
     return (docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, key long, fingerprint long"))
+            .mapInArrow(tidy(run), "doc_id long, key long, fingerprint long"))
 
 
 def _rotated(bits: int) -> F.Column:

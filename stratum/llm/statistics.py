@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.workers import tidy
+
 NAMES = ("length", "words", "upper", "digits", "spaces", "punctuation", "symbols", "word_length",
          "distinct_words", "top_word", "repeated_lines")
 
@@ -49,4 +51,4 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                                              ["doc_id", "x"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, x array<double>"))
+            .mapInArrow(tidy(run), "doc_id long, x array<double>"))

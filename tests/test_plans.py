@@ -34,7 +34,7 @@ def test_gold_reads_only_needed_columns(spark, sf001):
     plan = formatted(taxi.hourly_revenue_of(taxi.silver(spark, sf001)))
     assert "ReadSchema: struct<total_amount:double,hour_of_day:int>" in plan
     # Straight from the raw trips, a report also reads what the rules look at, and no more.
-    schema = next(x for x in formatted(taxi.hourly_revenue_of(taxi._silver(spark, sf001)[1])).splitlines() if x.startswith("ReadSchema"))
+    schema = next(x for x in formatted(taxi.hourly_revenue_of(taxi.silver_rows(spark, sf001)[1])).splitlines() if x.startswith("ReadSchema"))
     assert not any(c in schema for c in ("trip_id", "vendor_id", "rate_code", "mta_tax", "tip_amount"))
 
 
@@ -61,7 +61,7 @@ def test_deduplication_combines_before_the_shuffle(spark, sf001):
 
 
 def test_no_row_at_a_time_python_in_batch_jobs(spark, sf001):
-    _, silver = taxi._silver(spark, sf001)
+    _, silver = taxi.silver_rows(spark, sf001)
     for df in (taxi.hourly_revenue_of(silver), dq.quarantine(taxi.raw_trips(spark, sf001), taxi.trip_rules())):
         plan = formatted(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -18,7 +18,7 @@ def _same(a, b):
 
 def test_stream_silver_equals_batch_silver(spark, sf001):
     streamed, quarantine = taxi_stream.silver_and_quarantine(spark, sf001, Job(spark, "stream_test"))
-    _, batch = taxi._silver(spark, sf001)
+    _, batch = taxi.silver_rows(spark, sf001)
     assert _same(streamed.drop("ingested_at"), batch.drop("ingested_at"))
     expected_q = dq.quarantine(taxi.raw_trips(spark, sf001), taxi.trip_rules())
     assert _same(quarantine, expected_q)

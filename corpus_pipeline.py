@@ -30,7 +30,8 @@ def _keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def _cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that repeat; characters cut in half go, and documents left empty."""
     cut = repeated_passages.without_repeats(docs, name="__cut")
-    text = F.when(F.size("__cut.removed") == 0, F.col("text")).otherwise(repeated_passages.readable("__cut.kept"))
+    whole = F.size("__cut.removed") == 0
+    text = F.when(whole, F.col("text")).otherwise(repeated_passages.readable(F.when(~whole, F.col("__cut.kept"))))
     changed = cut.withColumn("text", text).where("text != '' or size(__cut.removed) = 0")
     return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

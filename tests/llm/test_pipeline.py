@@ -37,3 +37,9 @@ def test_empty_tables(spark, tmp_path):
                           "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}.items():
         spark.createDataFrame([], columns).write.parquet(os.path.join(tmp_path, name))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_cutting_repeats_computes_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "made-up text", "en", "web", 12)], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = dict(corpus_pipeline.STAGES)["repeated passages"](spark, docs, "")
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2

@@ -55,3 +55,13 @@ def test_fewer_rows_than_neighbours(spark):
     found = {(r.key, r.similar, r.similar_rank) for r in neighbours.nearest(rows, "id", ["x"], 5, _store(spark)).collect()}
     assert found == {("a", "b", 1), ("a", "c", 2), ("b", "a", 1), ("b", "c", 2), ("c", "b", 1), ("c", "a", 2)}
     assert neighbours.nearest(rows.limit(0), "id", ["x"], 5, _store(spark)).count() == 0
+
+
+def test_nearest_cells_are_found_without_comparing_all_centres():
+    draw = np.random.default_rng(1)
+    centres, at = draw.random((8000, 7)), draw.random((500, 7))
+    around = neighbours._around(centres)
+    assert around.shape == (8000 // neighbours.GROUP_CENTRES, neighbours.NEAR_CENTRES)
+    found, best = neighbours._nearest_cells(centres, at, 6, around), neighbours._nearest_cells(centres, at, 6)
+    shared = [len(set(a) & set(b)) / 6 for a, b in zip(found.tolist(), best.tolist())]
+    assert np.mean(shared) > 0.9

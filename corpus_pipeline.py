@@ -15,6 +15,9 @@ from stratum.llm import decontamination, packing, quality, repeated_passages, si
 from stratum.llm.tables import run_folder, stored
 from stratum.session import data_path
 
+PASSAGE_WORDS = 50  # repeated passages of more words are cut
+PASSAGE_BYTES = 200  # the search starts from strings of this size; so many words of prose take more
+
 
 def _keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -29,7 +32,7 @@ def _keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that repeat; characters cut in half go, and documents left empty."""
-    cut = repeated_passages.without_repeats(docs, name="__cut")
+    cut = repeated_passages.without_repeats(docs, PASSAGE_BYTES, "__cut", PASSAGE_WORDS)
     whole = F.size("__cut.removed") == 0
     text = F.when(whole, F.col("text")).otherwise(repeated_passages.readable(F.when(~whole, F.col("__cut.kept"))))
     changed = cut.withColumn("text", text).where("text != '' or size(__cut.removed) = 0")

@@ -43,3 +43,14 @@ def test_cutting_repeats_computes_each_text_once(spark):
     docs = spark.createDataFrame([(1, "made-up text", "en", "web", 12)], "doc_id long, text string, lang string, source string, n_chars long")
     cut = dict(corpus_pipeline.STAGES)["repeated passages"](spark, docs, "")
     assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
+def test_passages_are_cut_by_their_number_of_words(spark):
+    # Made-up words: 55 of them take 330 bytes, 45 take 270.
+    long, short = " ".join(f"one{k:02}" for k in range(55)), " ".join(f"two{k:02}" for k in range(45))
+    texts = [f"{' '.join(f'a{i}b{k}' for k in range(30))} {shared} {' '.join(f'c{i}d{k}' for k in range(30))}"
+             for i, shared in enumerate([long, long, short, short])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["repeated passages"](spark, docs, "").collect()}
+    assert [cut[i] == texts[i] for i in range(4)] == [False, False, True, True]
+    assert all("one" not in cut[i] and f" a{i}b28 " in cut[i] and f" c{i}d1 " in cut[i] for i in (0, 1))

@@ -94,3 +94,12 @@ def test_remembered_words_are_bounded_by_bytes(monkeypatch):
         text = " ".join(f"made{i}up{k}" for k in range(50)) + " " + "漢" * (i * 5)
         assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(BYTES, text)
         assert words.memory_bytes < 130_000 and all(len(w) <= encoding.WORD_CHARS for w in words.memory)
+
+
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    words, sent = encoding.WordEncoder(_path(BYTES)), []
+    encoded = words._encoded
+    monkeypatch.setattr(words, "_encoded", lambda texts: sent.extend(texts) or encoded(texts))
+    text = " ".join(f"made{k}up" + "\n" * (k % 7 == 0) + "!" for k in range(500))
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(BYTES, text)
+    assert len(sent) == 2  # the first word and all others

@@ -99,6 +99,15 @@ def test_repeated_rows_repeat_each_other(odd):
     assert all(not r.cut.removed for r in rows if len(r.text or "") < 200)
 
 
+def test_only_anchors_with_a_lone_segment_are_sorted(spark, monkeypatch):
+    sort, given = repeated_passages._sorted_repeats, []
+    monkeypatch.setattr(repeated_passages, "_sorted_repeats", lambda cut, length: given.append(cut) or sort(cut, length))
+    texts = [_prose(1), _prose(1), _prose(2)]
+    found = {r.doc_id: [tuple(s) for s in r.cut.removed] for r in repeated_passages.without_repeats(_frame(spark, texts), 40).collect()}
+    assert found == {0: [(0, len(texts[0]))], 1: [(0, len(texts[0]))], 2: []}
+    assert given[0].count() == 0
+
+
 # --- sketches ---
 
 def test_sketch_estimates_containment(spark):

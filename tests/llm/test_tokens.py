@@ -103,3 +103,25 @@ def test_new_words_reach_the_tokenizer_together(monkeypatch):
     text = " ".join(f"made{k}up" + "\n" * (k % 7 == 0) + "!" for k in range(500))
     assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(BYTES, text)
     assert len(sent) == 2  # the first word and all others
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_words_with_punctuation_take_the_ids_of_their_parts(name):
+    words, sent = encoding.WordEncoder(_path(name)), []
+    made_up = ["glorp", "Fl\u00e9rb", "snarfle"]
+    words.encode("x " + " ".join(made_up))
+    words.encode("x a, a. a?!")
+    encoded = words._encoded
+    words._encoded = lambda texts: sent.extend(texts) or encoded(texts)
+    text = "x " + " ".join(w + end for w in made_up for end in (",", ".", "?!"))
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(name, text)
+    assert sent == ["x"]
+
+
+def test_new_words_of_letters_are_encoded_together():
+    words, sent = encoding.WordEncoder(_path(WORDS)), []
+    encoded = words._encoded
+    words._encoded = lambda texts: sent.extend(texts) or encoded(texts)
+    text = " ".join("glorp" + a + b for a in "abcdefgh" for b in "stuvwxyz")
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == _ids(WORDS, text)
+    assert len(sent) == 2  # the first word and all others
